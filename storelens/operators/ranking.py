@@ -34,12 +34,17 @@ def default_buckets(df: DataFrame) -> int:
 def spread_key(value: Column, data_type: T.DataType) -> Column:
     """A double that is monotone non-decreasing in ``value`` and spreads long tails.
 
-    Timestamps use their epoch microseconds; numbers use sign(v)·log1p(|v|).
+    Timestamps use their epoch microseconds; numbers use sign(v)·log1p(|v|);
+    strings use their first six UTF-8 bytes read as a number, which follows
+    Spark's binary string order.
     """
     if isinstance(data_type, T.TimestampType | T.TimestampNTZType):
         return F.unix_micros(value.cast(T.TimestampType())).cast("double")
     if isinstance(data_type, T.DateType):
         return F.unix_date(value).cast("double")
+    if isinstance(data_type, T.StringType):
+        prefix = F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), 1, 6)), 12, "0")
+        return F.conv(prefix, 16, 10).cast("double")
     v = value.cast("double")
     return F.signum(v) * F.log1p(F.abs(v))
 

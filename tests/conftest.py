@@ -57,3 +57,13 @@ def duck_small(small_dir):
 @pytest.fixture(scope="session")
 def duck_mid(mid_dir):
     return duck_views(mid_dir)
+
+
+@pytest.fixture(scope="session")
+def odd_dir() -> str:
+    return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_views(odd_dir)
