@@ -21,3 +21,13 @@ def epoch_seconds(ts: Column | str) -> Column:
     """Whole epoch seconds of an instant (floor)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.unix_timestamp(ts)
+
+
+def utc_wall_time(ts: Column | str) -> Column:
+    """The wall-clock time of an instant in UTC, as ``timestamp_ntz``."""
+    return local_wall_time(ts, "UTC")
+
+
+def from_utc_wall_time(wall: Column) -> Column:
+    """The instant whose UTC wall-clock time is ``wall`` (a ``timestamp_ntz``)."""
+    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")

@@ -330,6 +330,13 @@ SELECT page, valid_rows, inserted, replaced,
        CAST((SELECT count(*) FROM stored) + sum(inserted) OVER (ORDER BY page) AS BIGINT) AS rows_after
 FROM per_page"""
 
+
 SHOP_PARTITIONED_WRITE_SQL = """SELECT 'shop_customer' AS "table", shop_id, count(*) AS rows FROM shop_customer GROUP BY shop_id
 UNION ALL SELECT 'shop_product', shop_id, count(*) FROM shop_product GROUP BY shop_id
 UNION ALL SELECT 'purchase_item', shop_id, count(*) FROM purchase_item GROUP BY shop_id"""
+
+
+def replace_rows(target: DataFrame, batch: DataFrame, columns: list[str]) -> DataFrame:
+    """Insert ``batch`` rows (one per key) into ``target``, each replacing a stored row with its key."""
+    kept = target.select(*columns).dropDuplicates(KEY).join(batch.select(*KEY), KEY, "left_anti")
+    return kept.unionByName(batch.select(*columns))

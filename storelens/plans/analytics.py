@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.model import Period, read_shop_tables, read_table
-from storelens.operators import customers, forecast, kpis, products, sales, summaries
+from storelens.operators import approx, customers, forecast, kpis, products, sales, summaries
 
 DEFAULT_SHOP = 1
 DEFAULT_PERIOD = Period()
@@ -191,3 +191,26 @@ def kpis_by_month(spark: SparkSession, folder: str, tz: str = DEFAULT_PERIOD.tz)
     return summaries.monthly_kpis(
         read_shop_tables(spark, folder), _shops(spark, folder), HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH, tz
     )
+
+
+def approx_period_distinct_counts(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Per shop with sales: approximate distinct buyers, products and orders of the period."""
+    return approx.distinct_counts(sales.sales_lines(read_shop_tables(spark, folder), period))
+
+
+def approx_daily_active_buyers(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Per shop and local day with sales: approximate distinct buyers."""
+    return approx.daily_buyers(sales.sales_lines(read_shop_tables(spark, folder), period), period.tz)
+
+
+def approx_spend_quantiles(spark: SparkSession, folder: str, period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """Per shop: approximate customer-spend cut points at the 0.33 and 0.67 ranks."""
+    measures = customers.customer_measures(read_shop_tables(spark, folder), period)
+    return approx.spend_quantiles(measures)
+
+
+def approx_customer_rfm(spark: SparkSession, folder: str, shop_id: int = DEFAULT_SHOP,
+                        period: Period = DEFAULT_PERIOD) -> DataFrame:
+    """RFM classes of one shop's active customers from approximate ranks."""
+    tables = read_shop_tables(spark, folder).for_shop(shop_id)
+    return approx.approx_rfm(customers.customer_measures(tables, period), tables.customers).drop("shop_id")
