@@ -169,3 +169,38 @@ def class_by_thresholds(value: Column, a_min: Column, b_min: Column) -> Column:
         .when(value.isNotNull() & b_min.isNotNull() & (value >= b_min), "B")
         .otherwise("C")
     )
+
+
+def chunked_positions(df: DataFrame, by: Sequence[str], order: Sequence[str], chunk: Column,
+                      weight: Column | None = None, position_col: str = "position",
+                      running_col: str | None = None) -> DataFrame:
+    """Number rows within each ``by`` group in ``order`` when a chunk key is known up front.
+
+    ``chunk`` must be non-decreasing along ``order`` (for example ``line_no``
+    divided by a fixed chunk size), so it bounds every window to one chunk.
+    Each chunk is numbered by its own window; a small table of per-chunk
+    counts (and weight sums) gives every chunk its offset. ``running_col``,
+    if given, is the running sum of ``weight`` up to and including the row.
+    """
+    by = list(by)
+    w = weight if weight is not None else F.lit(1)
+    keyed = df.withColumn("_chunk", chunk).withColumn("_w", w)
+    local = Window.partitionBy(*by, "_chunk").orderBy(*[F.col(c).asc() for c in order])
+    numbered = keyed.withColumn("_lpos", F.row_number().over(local))
+    if running_col:
+        numbered = numbered.withColumn(
+            "_lrun", F.sum("_w").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        )
+    totals = keyed.groupBy(*by, "_chunk").agg(F.count(F.lit(1)).alias("_cn"), F.sum("_w").alias("_cw"))
+    before = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *by, "_chunk",
+        F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_on"),
+        F.coalesce(F.sum("_cw").over(before), F.lit(0)).alias("_ow"),
+    )
+    out = numbered.join(offsets, [*by, "_chunk"], "inner").withColumn(
+        position_col, (F.col("_on") + F.col("_lpos")).cast("long")
+    )
+    if running_col:
+        out = out.withColumn(running_col, F.col("_ow") + F.col("_lrun"))
+    return out.drop("_chunk", "_w", "_lpos", "_lrun", "_on", "_ow")

@@ -29,13 +29,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.timefns import from_utc_wall_time, utc_wall_time
-from storelens.operators.ranking import ordered_prefix
+from storelens.operators.ranking import chunked_positions
 from storelens.operators.upsert import cents
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 DEFAULT_SEED = 42
 MAX_LINES = 5
 MAX_QUANTITY = 3
+# Catalogue ids per numbering chunk of the cumulative weights.
+CATALOGUE_CHUNK = 100_000
 
 
 def as_of_instant(as_of: str | dt.datetime) -> dt.datetime:
@@ -88,8 +90,8 @@ def weight_intervals(catalogue: DataFrame) -> DataFrame:
     positive = catalogue.where(F.col("priority") > 0).select(
         "shop_id", F.col("id").alias("product_id"), "priority", "price", F.col("id").cast("long").alias("_n")
     )
-    running = ordered_prefix(
-        positive, ["shop_id"], "_n", descending=False, tie_breakers=["product_id"],
+    running = chunked_positions(
+        positive, ["shop_id"], ["_n", "product_id"], F.floor(F.col("_n") / CATALOGUE_CHUNK),
         weight=F.col("priority").cast("long"), running_col="hi", position_col="_pos",
     )
     return running.select(

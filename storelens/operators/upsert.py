@@ -100,7 +100,7 @@ def merge(target: DataFrame, batch: DataFrame, rules: TableRules) -> DataFrame:
     """The stored table after upserting ``batch``: one row per key, newest version wins."""
     newest = latest_valid(batch, rules).select(*rules.columns)
     kept = stored_unique(target, rules).join(newest.select(*KEY), KEY, "left_anti")
-    return kept.unionByName(newest)
+    return kept.unionByName(newest).select(*rules.columns)
 
 
 def violations(batch: DataFrame, rules: TableRules) -> DataFrame:
@@ -339,4 +339,4 @@ UNION ALL SELECT 'purchase_item', shop_id, count(*) FROM purchase_item GROUP BY
 def replace_rows(target: DataFrame, batch: DataFrame, columns: list[str]) -> DataFrame:
     """Insert ``batch`` rows (one per key) into ``target``, each replacing a stored row with its key."""
     kept = target.select(*columns).dropDuplicates(KEY).join(batch.select(*KEY), KEY, "left_anti")
-    return kept.unionByName(batch.select(*columns))
+    return kept.unionByName(batch.select(*columns)).select(*columns)

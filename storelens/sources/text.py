@@ -10,7 +10,7 @@ rejected whole. Accepted records get sequential ids ``base + k`` in
 ``(file, line_no)`` order, so a rerun with the same base gives the same ids.
 
 All of it is column expressions plus two shuffles (rejected files, and the
-distributed numbering in :func:`storelens.operators.ranking.ordered_prefix`).
+chunked numbering in :func:`storelens.operators.ranking.chunked_positions`).
 """
 
 from __future__ import annotations
@@ -18,13 +18,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.operators.ranking import ordered_prefix
+from storelens.operators.ranking import chunked_positions
 
 DEFAULT_ID_BASE = 1000
 
 CUSTOMER_FIELDS = ["first_name", "last_name", "email"]
 CATALOGUE_FIELDS = ["title", "url", "price", "priority"]
 
+# Lines per numbering chunk: bounds the rows any one window sorts.
+CHUNK_LINES = 100_000
+
 # Signed decimal number: optional sign, digits, optional point and fraction.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Signed whole number.
@@ -70,10 +73,11 @@ def parse_lines(lines: DataFrame, fields: list[str], numeric: bool) -> DataFrame
 def accepted_records(parsed: DataFrame, base: int) -> DataFrame:
     """Records of files without a malformed line, numbered ``base + k`` in (file, line_no) order."""
     bad_files = parsed.where(F.col("reason").isNotNull()).select("file").distinct()
-    good = parsed.join(bad_files, "file", "left_anti").withColumn("_all", F.lit(0))
-    numbered = ordered_prefix(good, ["_all"], "file", descending=False, tie_breakers=["line_no"])
+    good = parsed.join(bad_files, "file", "left_anti")
+    chunk = F.struct(F.col("file"), F.floor(F.col("line_no") / CHUNK_LINES))
+    numbered = chunked_positions(good, [], ["file", "line_no"], chunk)
     return numbered.withColumn("id", (F.lit(base) + F.col("position") - 1).cast("string")).drop(
-        "_all", "position", "reason"
+        "position", "reason"
     )
 
 
