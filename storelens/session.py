@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "storelens") -> SparkSession:
@@ -49,3 +49,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder, for one written table version."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and continue from the stored rows.
+
+    Used for small intermediate results (one row per customer, product or
+    day) that several later steps read: they are computed once instead of
+    once per reader, and a lost executor re-reads them instead of recomputing
+    the joins behind them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
