@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from storelens.functions.timefns import from_utc_wall_time, utc_wall_time
 from storelens.operators.ranking import chunked_positions
 from storelens.operators.upsert import cents
+from storelens.session import materialize
 
 DEFAULT_AS_OF = "2025-01-01 00:00:00"
 DEFAULT_SEED = 42
@@ -130,7 +131,7 @@ def pick(draws: DataFrame, table: DataFrame) -> DataFrame:
 
 def weighted_draws(intervals: DataFrame, shop_id: int, n: int, seed: int) -> DataFrame:
     """``n`` draws with replacement from one shop's catalogue: draw_id, u, product_id."""
-    table = pick_table(intervals.where(F.col("shop_id") == shop_id))
+    table = materialize(pick_table(intervals.where(F.col("shop_id") == shop_id)))
     spark = intervals.sparkSession
     total = table.select("shop_id", "total_weight").distinct()
     draws = (
@@ -149,9 +150,14 @@ def purchase_lines(customers: DataFrame, catalogue: DataFrame, as_of: str | dt.d
     no rows. Columns: shop_id, id, order_id, customer_id, product_id,
     quantity, price, purchase_timestamp.
     """
-    table = pick_table(weight_intervals(catalogue))
+    # The pick table is small (about two rows per product) and read three times: compute it once.
+    table = materialize(pick_table(weight_intervals(catalogue)))
     weights = table.select("shop_id", "total_weight").distinct()
-    windows = activity_windows(customers, as_of, seed)
+    # Each customer turns into up to 85 lines: spread customers over every core before the
+    # explode, since the customer table alone is too small for adaptive sizing to split it.
+    parallelism = customers.sparkSession.sparkContext.defaultParallelism
+    spread = customers.repartition(parallelism, "shop_id", "customer_id")
+    windows = activity_windows(spread, as_of, seed)
     key = _customer_key()
     orders = (
         windows.join(weights, "shop_id", "inner")
