@@ -33,7 +33,8 @@ def rfm_segment_counts(rfm: DataFrame) -> DataFrame:
     return rfm.groupBy("shop_id", "recency_segment", "frequency_segment", "monetary_segment").agg(
         F.count(F.lit(1)).alias("customers"),
         F.sum("orders").cast("long").alias("orders"),
-        F.sum("spend").alias("spend"),
+        # Each spend is an exact cent amount held in a double: add them exactly, in any order.
+        F.sum(F.col("spend").cast("decimal(38,2)")).cast("double").alias("spend"),
     )
 
 
@@ -180,7 +181,7 @@ FROM abc GROUP BY segment"""
 
 RFM_SEGMENT_COUNTS_SQL = f"""WITH rfm AS ({_rfm("p.shop_id = 1", _P)})
 SELECT recency_segment, frequency_segment, monetary_segment, CAST(count(*) AS BIGINT) AS customers,
-       CAST(sum(orders) AS BIGINT) AS orders, sum(spend) AS spend
+       CAST(sum(orders) AS BIGINT) AS orders, CAST(sum(CAST(spend AS DECIMAL(38,2))) AS DOUBLE) AS spend
 FROM rfm GROUP BY ALL"""
 
 RFM_SEGMENT_TRANSITIONS_SQL = f"""WITH cur AS ({_rfm("p.shop_id = 1", _P)}),
