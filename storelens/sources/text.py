@@ -64,10 +64,13 @@ def parse_lines(lines: DataFrame, fields: list[str], numeric: bool) -> DataFrame
             F.col("priority").try_cast("int").isNull()
         )
         reason = reason.when(bad_number, F.lit("number"))
+    # The reason reads the fields as text, so it is fixed before the numbers are cast.
+    parsed = parsed.withColumn("reason", reason).drop("_parts")
+    if numeric:
         parsed = parsed.withColumn("price", F.col("price").try_cast("double")).withColumn(
             "priority", F.col("priority").try_cast("int")
         )
-    return parsed.withColumn("reason", reason).drop("_parts")
+    return parsed
 
 
 def accepted_records(parsed: DataFrame, base: int) -> DataFrame:

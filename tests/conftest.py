@@ -67,3 +67,13 @@ def odd_dir() -> str:
 @pytest.fixture(scope="session")
 def duck_odd(odd_dir):
     return duck_views(odd_dir)
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    return os.path.join(data_root(), "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def duck_large(large_dir):
+    return duck_views(large_dir)

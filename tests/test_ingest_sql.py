@@ -38,3 +38,9 @@ def test_mid_scale(spark, mid_dir, duck_mid, job, sql, keys):
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
 def test_odd_rows(spark, odd_dir, duck_odd, job, sql, keys):
     assert_same(job(spark, odd_dir), duck_odd, sql, sort_by=keys)
+
+
+# The largest scale is the first with malformed text lines; the text jobs are cheap enough to run on it.
+@pytest.mark.parametrize("job,sql,keys", CASES[:3], ids=[c[0].__name__ for c in CASES[:3]])
+def test_text_jobs_large_scale(spark, large_dir, duck_large, job, sql, keys):
+    assert_same(job(spark, large_dir), duck_large, sql, sort_by=keys)
