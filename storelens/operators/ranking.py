@@ -2,13 +2,11 @@
 
 A window ordered over all customers (or products) of a shop runs in a single
 task, and one shop may hold a third of all rows. Instead, rows are cut into
-value-range buckets per group, each bucket is ranked by its own window, and a
-small table of per-bucket totals gives every bucket its offset.
-
-Bucket bounds come from each group's min and max of a monotone transform of
-the sort key. Min and max are exact and deterministic, so every recomputation
-of a stage puts every row into the same bucket; the bounds only affect
-balance, never results.
+ordered slices (range partitions of a total order, or chunks known up front),
+each slice is numbered by its own window, and a small table of per-slice
+totals gives every slice its offset. Percent-rank classes need only a few
+thresholds per group, found over the group's distinct values, so a value
+shared by many rows is one row there.
 """
 
 from __future__ import annotations
@@ -19,119 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 64
-
-
-def default_buckets(df: DataFrame) -> int:
-    """Buckets per group: a few per shuffle partition, so a large group spreads over the cluster."""
-    try:
-        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    except (TypeError, ValueError):
-        partitions = 16
-    return max(DEFAULT_BUCKETS, 4 * partitions)
-
-
-def spread_key(value: Column, data_type: T.DataType) -> Column:
-    """A double that is monotone non-decreasing in ``value`` and spreads long tails.
-
-    Timestamps use their epoch microseconds; numbers use sign(v)·log1p(|v|);
-    strings use their first six UTF-8 bytes read as a number, which follows
-    Spark's binary string order.
-    """
-    if isinstance(data_type, T.TimestampType | T.TimestampNTZType):
-        return F.unix_micros(value.cast(T.TimestampType())).cast("double")
-    if isinstance(data_type, T.DateType):
-        return F.unix_date(value).cast("double")
-    if isinstance(data_type, T.StringType):
-        prefix = F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(prefix, 16, 10).cast("double")
-    v = value.cast("double")
-    return F.signum(v) * F.log1p(F.abs(v))
-
-
-def _bucket(key: Column, lo: Column, hi: Column, buckets: int) -> Column:
-    width = hi - lo
-    raw = F.floor((key - lo) / width * F.lit(float(buckets)))
-    return F.when(width > 0, F.least(raw, F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
-
-
-def ordered_prefix(
-    df: DataFrame,
-    by: Sequence[str],
-    value: str,
-    descending: bool,
-    tie_breakers: Sequence[str],
-    weight: Column | None = None,
-    buckets: int | None = None,
-    position_col: str = "position",
-    running_col: str | None = None,
-) -> DataFrame:
-    """Number rows within each ``by`` group in a total order and add running sums.
-
-    The order is ``value`` (descending or ascending; nulls last when descending,
-    first when ascending), then ``tie_breakers`` ascending. ``position_col`` is
-    the 1-based place; ``running_col``, if given, is the sum of ``weight`` over
-    the rows up to and including this one (nulls skipped).
-    """
-    by = list(by)
-    buckets = buckets or default_buckets(df)
-    data_type = df.schema[value].dataType
-    key = spread_key(F.col(value), data_type)
-    if descending:
-        key = -key
-    keyed = df.withColumn("_key", key)
-    bounds = keyed.groupBy(*by).agg(F.min("_key").alias("_lo"), F.max("_key").alias("_hi"))
-    null_bucket = buckets if descending else -1
-    bucketed = (
-        keyed.join(bounds, by, "left")
-        .withColumn(
-            "_bucket",
-            F.when(F.col("_key").isNull(), F.lit(null_bucket))
-            .otherwise(_bucket(F.col("_key"), F.col("_lo"), F.col("_hi"), buckets)),
-        )
-        .drop("_key", "_lo", "_hi")
-    )
-    w = weight if weight is not None else F.lit(1)
-    bucketed = bucketed.withColumn("_w", w)
-
-    sort = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
-    local = Window.partitionBy(*by, "_bucket").orderBy(sort, *[F.col(c).asc() for c in tie_breakers])
-    ranked = bucketed.withColumn("_lpos", F.row_number().over(local))
-    if running_col:
-        ranked = ranked.withColumn(
-            "_lrun", F.sum("_w").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        )
-
-    totals = bucketed.groupBy(*by, "_bucket").agg(F.count(F.lit(1)).alias("_bn"), F.sum("_w").alias("_bw"))
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *by,
-        "_bucket",
-        F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_on"),
-        F.sum("_bw").over(before).alias("_ow"),
-    )
-    out = ranked.join(offsets, [*by, "_bucket"], "inner").withColumn(
-        position_col, (F.col("_on") + F.col("_lpos")).cast("long")
-    )
-    if running_col:
-        run = F.coalesce(F.col("_ow"), F.lit(0)) + F.coalesce(F.col("_lrun"), F.lit(0))
-        wtype = bucketed.schema["_w"].dataType
-        if isinstance(wtype, T.DecimalType):
-            rtype = T.DecimalType(38, wtype.scale)
-        elif isinstance(wtype, T.IntegralType):
-            rtype = T.LongType()
-        else:
-            rtype = T.DoubleType()
-        # Null only when nothing was summed, as SQL's running SUM.
-        out = out.withColumn(
-            running_col,
-            F.when(F.col("_ow").isNull() & F.col("_lrun").isNull(), F.lit(None)).otherwise(run).cast(rtype),
-        )
-    return out.drop("_bucket", "_w", "_lpos", "_lrun", "_on", "_ow")
-
 
-def rank_thresholds(df: DataFrame, by: Sequence[str], value: str, cuts: Sequence[float],
-                    buckets: int | None = None) -> DataFrame:
+def rank_thresholds(df: DataFrame, by: Sequence[str], value: str, cuts: Sequence[float]) -> DataFrame:
     """Per group, the smallest value whose percent rank reaches each cut.
 
     The percent rank of v is (rows with a smaller value) ÷ (rows − 1), 0 for a
@@ -146,9 +33,8 @@ def rank_thresholds(df: DataFrame, by: Sequence[str], value: str, cuts: Sequence
         F.count(F.when(F.col(value).isNull(), F.lit(1))).alias("_nulls"),
     )
     distinct = df.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("_cnt"))
-    prefixed = ordered_prefix(
-        distinct, by, value, descending=False, tie_breakers=[], weight=F.col("_cnt"),
-        buckets=buckets, position_col="_dpos", running_col="_run",
+    prefixed = sorted_positions(
+        distinct, by, [F.col(value).asc()], weight=F.col("_cnt"), position_col="_dpos", running_col="_run",
     )
     ranked = prefixed.join(stats, by, "inner").withColumn(
         "_rank",
@@ -204,3 +90,61 @@ def chunked_positions(df: DataFrame, by: Sequence[str], order: Sequence[str], ch
     if running_col:
         out = out.withColumn(running_col, F.col("_ow") + F.col("_lrun"))
     return out.drop("_chunk", "_w", "_lpos", "_lrun", "_on", "_ow")
+
+
+def sorted_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column], weight: Column | None = None,
+                     position_col: str = "position", running_col: str | None = None) -> DataFrame:
+    """Number rows within each ``by`` group in ``order`` (which must be total within a group).
+
+    Uses Spark's own distributed sort: rows are range-partitioned on
+    ``(by, order)`` with sampled split points, so a group, and even a value
+    that a third of the rows share, is cut across many partitions (the order
+    is total, so split points can fall inside a run of equal values). Each
+    partition is sorted and its rows numbered in place; the layout is
+    materialized so that the numbering and the per-partition counts read the
+    same rows. A small table of counts per partition and group gives every
+    partition its offset. ``running_col``, if given, is the running sum of
+    ``weight`` (nulls skipped, null while nothing has been summed).
+    """
+    from storelens.session import materialize
+
+    by = list(by)
+    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    keys = [F.col(c).asc() for c in by] + list(order)
+    laid = materialize(
+        df.withColumn("_w", weight if weight is not None else F.lit(1))
+        .repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_seq", F.monotonically_increasing_id())
+    )
+    local = Window.partitionBy("_part", *by).orderBy("_seq")
+    numbered = laid.withColumn("_lpos", F.row_number().over(local))
+    if running_col:
+        numbered = numbered.withColumn(
+            "_lrun", F.sum("_w").over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        )
+    totals = laid.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_cn"), F.sum("_w").alias("_cw"))
+    before = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *by, "_part",
+        F.coalesce(F.sum("_cn").over(before), F.lit(0)).alias("_on"),
+        F.sum("_cw").over(before).alias("_ow"),
+    )
+    out = numbered.join(offsets, [*by, "_part"], "inner").withColumn(
+        position_col, (F.col("_on") + F.col("_lpos")).cast("long")
+    )
+    if running_col:
+        wtype = laid.schema["_w"].dataType
+        if isinstance(wtype, T.DecimalType):
+            rtype = T.DecimalType(38, wtype.scale)
+        elif isinstance(wtype, T.IntegralType):
+            rtype = T.LongType()
+        else:
+            rtype = T.DoubleType()
+        run = F.coalesce(F.col("_ow"), F.lit(0)) + F.coalesce(F.col("_lrun"), F.lit(0))
+        out = out.withColumn(
+            running_col,
+            F.when(F.col("_ow").isNull() & F.col("_lrun").isNull(), F.lit(None)).otherwise(run).cast(rtype),
+        )
+    return out.drop("_w", "_part", "_seq", "_lpos", "_lrun", "_on", "_ow")

@@ -178,7 +178,7 @@ def page_replay(target: DataFrame, batch: DataFrame, rules: TableRules) -> DataF
     pages, so no page waits on a driver-side loop. One shop at a time (the
     caller filters ``shop_id``).
     """
-    from storelens.operators.ranking import ordered_prefix
+    from storelens.operators.ranking import sorted_positions
 
     valid = batch.where(rules.valid())
     pages = batch.groupBy("page").agg(
@@ -204,9 +204,8 @@ def page_replay(target: DataFrame, batch: DataFrame, rules: TableRules) -> DataF
         F.coalesce("replaced", zero).alias("replaced"),
         F.lit(0).alias("_all"),
     )
-    running = ordered_prefix(
-        per_page, ["_all"], "page", descending=False, tie_breakers=[], weight=F.col("inserted"),
-        running_col="_inserted_so_far",
+    running = sorted_positions(
+        per_page, ["_all"], [F.col("page").asc()], weight=F.col("inserted"), running_col="_inserted_so_far",
     )
     return running.join(F.broadcast(initial.withColumn("_all", F.lit(0))), "_all", "inner").select(
         "page", "valid_rows", "inserted", "replaced",
