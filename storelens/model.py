@@ -43,25 +43,11 @@ PURCHASE_SCHEMA = T.StructType([
     T.StructField("price", T.DecimalType(10, 2)),
     T.StructField("purchase_timestamp", T.TimestampType()),
 ])
-REPORT_HISTORY_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()),
-    T.StructField("shop_id", T.LongType()),
-    T.StructField("report", T.StringType()),
-    T.StructField("period_start", T.TimestampType()),
-    T.StructField("period_end", T.TimestampType()),
-])
 
 CUSTOMER_COLUMNS = [f.name for f in CUSTOMER_SCHEMA.fields]
 PRODUCT_COLUMNS = [f.name for f in PRODUCT_SCHEMA.fields]
 PURCHASE_COLUMNS = [f.name for f in PURCHASE_SCHEMA.fields]
 
-# Columns the database declares NOT NULL, per stored table.
-REQUIRED_COLUMNS = {
-    "shop_customer": ["id", "first_name", "email"],
-    "shop_product": ["id", "title"],
-    "purchase_item": ["id", "order_id", "customer_id", "product_id", "quantity"],
-}
-
 
 def parse_local(text: str | dt.datetime) -> dt.datetime:
     if isinstance(text, dt.datetime):

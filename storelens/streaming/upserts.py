@@ -37,7 +37,6 @@ from storelens.operators import upsert
 from storelens.session import fresh_location
 
 VERSION_NAME = re.compile(r"^b(\d{12})-[0-9a-f]{32}$")
-DAILY_COLUMNS = ["shop_id", "date", "revenue", "lines"]
 
 
 @dataclass
@@ -91,7 +90,7 @@ def _versioned(stored: DataFrame, rules: upsert.TableRules) -> DataFrame:
     )
 
 
-def _stamp(df: DataFrame) -> Column:
+def _stamp() -> Column:
     # Nulls (rows stored before any delivery) sort before every delivery.
     return F.struct(F.coalesce(F.col("page"), F.lit(-(2 ** 62))), F.coalesce(F.col("position"), F.lit(-(2 ** 30))))
 
@@ -101,7 +100,7 @@ def merge_versioned(current: DataFrame, batch: DataFrame, rules: upsert.TableRul
     incoming = upsert.latest_valid(batch, rules)
     both = current.select(*rules.columns, "page", "position").unionByName(incoming)
     values = [c for c in rules.columns if c not in upsert.KEY]
-    newest = F.max_by(F.struct(*values, "page", "position"), _stamp(both)).alias("_v")
+    newest = F.max_by(F.struct(*values, "page", "position"), _stamp()).alias("_v")
     return both.groupBy(*upsert.KEY).agg(newest).select(
         *upsert.KEY, *[F.col(f"_v.{c}").alias(c) for c in values], "_v.page", "_v.position"
     ).select(*rules.columns, "page", "position")
