@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.model import Period, read_shop_tables, read_table
+from storelens.sources.store import write_side_output
 from storelens.operators import approx, customers, forecast, kpis, products, sales, summaries
 
 DEFAULT_SHOP = 1
@@ -36,9 +37,14 @@ def period_sales_lines(spark: SparkSession, folder: str, shop_id: int = DEFAULT_
 
 def orphan_purchase_lines(spark: SparkSession, folder: str, shop_id: int = DEFAULT_SHOP,
                           period: Period = DEFAULT_PERIOD) -> DataFrame:
-    """Period lines dropped from the sales view for an unknown customer and/or product."""
+    """Period lines dropped from the sales view for an unknown customer and/or product.
+
+    The list is also written as a data-quality side output under the shared
+    work folder, and returned read back from there.
+    """
     tables = read_shop_tables(spark, folder).for_shop(shop_id)
-    return sales.orphan_lines(tables, period).drop("shop_id")
+    orphans = sales.orphan_lines(tables, period).drop("shop_id")
+    return spark.read.parquet(write_side_output(spark, "orphan-purchase-lines", orphans)).select(*orphans.columns)
 
 
 def shop_kpis(spark: SparkSession, folder: str, shop_id: int = DEFAULT_SHOP,

@@ -22,13 +22,25 @@ DEFAULT_SHOP = 1
 
 
 def load_customer_text(spark: SparkSession, folder: str, base: int = text.DEFAULT_ID_BASE) -> DataFrame:
-    """Customer records of the raw customer files, ids from ``base``; files with malformed lines are refused."""
-    return text.customer_records(read_table(spark, folder, "customer_text"), base)
+    """Customer records of the raw customer files, ids from ``base``; files with malformed lines are refused.
+
+    The refused files are listed in a side output under the shared work folder.
+    """
+    lines = read_table(spark, folder, "customer_text")
+    parsed = text.parse_lines(lines, text.CUSTOMER_FIELDS, numeric=False)
+    write_side_output(spark, "rejected-customer-files", text.rejected_files(parsed))
+    return text.customer_records(lines, base, parsed)
 
 
 def load_catalogue_text(spark: SparkSession, folder: str, base: int = text.DEFAULT_ID_BASE) -> DataFrame:
-    """Catalogue records with price and pick weight, ids from ``base``; files with malformed lines are refused."""
-    return text.catalogue_records(read_table(spark, folder, "catalogue_text"), base)
+    """Catalogue records with price and pick weight, ids from ``base``; files with malformed lines are refused.
+
+    The refused files are listed in a side output under the shared work folder.
+    """
+    lines = read_table(spark, folder, "catalogue_text")
+    parsed = text.parse_lines(lines, text.CATALOGUE_FIELDS, numeric=True)
+    write_side_output(spark, "rejected-catalogue-files", text.rejected_files(parsed))
+    return text.catalogue_records(lines, base, parsed)
 
 
 def rejected_text_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,15 +93,15 @@ def rejected_files(parsed: DataFrame) -> DataFrame:
     )
 
 
-def customer_records(lines: DataFrame, base: int = DEFAULT_ID_BASE) -> DataFrame:
+def customer_records(lines: DataFrame, base: int = DEFAULT_ID_BASE, parsed: DataFrame | None = None) -> DataFrame:
     """Customer records of accepted files: id, shop_id, file, line_no, first_name, last_name, email."""
-    parsed = parse_lines(lines, CUSTOMER_FIELDS, numeric=False)
+    parsed = parsed if parsed is not None else parse_lines(lines, CUSTOMER_FIELDS, numeric=False)
     return accepted_records(parsed, base).select("id", "shop_id", "file", "line_no", *CUSTOMER_FIELDS)
 
 
-def catalogue_records(lines: DataFrame, base: int = DEFAULT_ID_BASE) -> DataFrame:
+def catalogue_records(lines: DataFrame, base: int = DEFAULT_ID_BASE, parsed: DataFrame | None = None) -> DataFrame:
     """Catalogue records of accepted files: id, shop_id, file, line_no, title, url, price, priority."""
-    parsed = parse_lines(lines, CATALOGUE_FIELDS, numeric=True)
+    parsed = parsed if parsed is not None else parse_lines(lines, CATALOGUE_FIELDS, numeric=True)
     return accepted_records(parsed, base).select("id", "shop_id", "file", "line_no", *CATALOGUE_FIELDS)
 
 
