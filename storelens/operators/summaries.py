@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.timefns import local_wall_time
@@ -148,6 +148,44 @@ def monthly_kpis(tables: ShopTables, shops: DataFrame, first_month: dt.date, las
     )
 
 
+def monthly_new_customers(items: DataFrame, shops: DataFrame, first_month: dt.date, last_month: dt.date,
+                          tz: str) -> DataFrame:
+    """Per shop and local calendar month: customers whose first purchase falls in it, and the running total.
+
+    A customer's first purchase is its earliest line of the shop, any time and
+    whatever the line's product, as the RFM first purchase. Lines without a
+    timestamp do not count. Months run from the first to the last day,
+    00:00:00 to 23:59:59 local time; first purchases outside the months are
+    not counted, and the running total starts at the first month.
+    """
+    first = (
+        items.where(F.col("purchase_timestamp").isNotNull())
+        .groupBy("shop_id", "customer_id")
+        .agg(F.min("purchase_timestamp").alias("_first"))
+    )
+    wall = local_wall_time("_first", tz)
+    month_start = F.date_trunc("MONTH", wall)
+    month_end = F.timestamp_add("SECOND", F.lit(-1), F.timestamp_add("MONTH", F.lit(1), month_start))
+    counted = (
+        first.withColumn("_wall", wall)
+        .withColumn("month", F.to_date(month_start))
+        .where((F.col("_wall") <= month_end) & F.col("month").between(F.lit(first_month), F.lit(last_month)))
+        .groupBy("shop_id", "month")
+        .agg(F.count(F.lit(1)).alias("_new"))
+    )
+    grid = shops.select(
+        "shop_id",
+        F.explode(F.sequence(F.lit(first_month), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month"),
+    )
+    running = Window.partitionBy("shop_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        grid.join(counted, ["shop_id", "month"], "left")
+        .withColumn("new_customers", F.coalesce(F.col("_new"), F.lit(0)).cast("long"))
+        .withColumn("customers_to_date", F.sum("new_customers").over(running).cast("long"))
+        .select("shop_id", "month", "new_customers", "customers_to_date")
+    )
+
+
 def _month_after(month: dt.date) -> dt.date:
     return dt.date(month.year + (month.month == 12), month.month % 12 + 1, 1)
 
@@ -262,3 +300,23 @@ SELECT g.shop_id, g.month, CAST(coalesce(a, 0) AS BIGINT) AS active_customer_cou
        coalesce(CAST(r AS DOUBLE), 0.0) AS revenue,
        CASE WHEN priced > 0 THEN CAST(r AS DOUBLE) / priced END AS avg_line_value
 FROM grid g LEFT JOIN monthly USING (shop_id, month)"""
+
+MONTHLY_NEW_CUSTOMERS_SQL = """WITH firsts AS (
+  SELECT shop_id, customer_id, timezone('Europe/Helsinki', min(purchase_timestamp)) AS wall
+  FROM purchase_item WHERE purchase_timestamp IS NOT NULL GROUP BY ALL
+),
+counted AS (
+  SELECT shop_id, CAST(date_trunc('month', wall) AS DATE) AS month, count(*) AS n
+  FROM firsts
+  WHERE wall <= date_trunc('month', wall) + INTERVAL 1 MONTH - INTERVAL 1 SECOND
+    AND CAST(date_trunc('month', wall) AS DATE) BETWEEN DATE '2022-01-01' AND DATE '2024-12-01'
+  GROUP BY ALL
+),
+grid AS (
+  SELECT s.shop_id, CAST(m.m AS DATE) AS month
+  FROM (SELECT DISTINCT shop_id FROM shop_info) s,
+       range(DATE '2022-01-01', DATE '2024-12-02', INTERVAL 1 MONTH) m(m)
+)
+SELECT g.shop_id, g.month, CAST(coalesce(n, 0) AS BIGINT) AS new_customers,
+       CAST(sum(coalesce(n, 0)) OVER (PARTITION BY g.shop_id ORDER BY g.month) AS BIGINT) AS customers_to_date
+FROM grid g LEFT JOIN counted USING (shop_id, month)"""

@@ -220,3 +220,10 @@ def approx_customer_rfm(spark: SparkSession, folder: str, shop_id: int = DEFAULT
     """RFM classes of one shop's active customers from approximate ranks."""
     tables = read_shop_tables(spark, folder).for_shop(shop_id)
     return approx.approx_rfm(customers.customer_measures(tables, period), tables.customers).drop("shop_id")
+
+
+def monthly_new_customers(spark: SparkSession, folder: str, tz: str = DEFAULT_PERIOD.tz) -> DataFrame:
+    """New customers (by first purchase) per shop and month over the three years of history, with running totals."""
+    return summaries.monthly_new_customers(
+        read_table(spark, folder, "purchase_item"), _shops(spark, folder), HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH, tz
+    )
