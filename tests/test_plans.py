@@ -6,7 +6,7 @@ import pytest
 
 from storelens.model import Period, read_shop_tables
 from storelens.operators import customers, products
-from storelens.operators.sales import sales_lines
+from storelens.operators.sales import orphan_lines, sales_lines
 from storelens.plans import analytics, history, ingest
 from storelens.sources.store import TableStore
 
@@ -28,6 +28,10 @@ def _product_totals(spark, folder):
     return products.product_totals(sales_lines(tables, Period()))
 
 
+def _orphan_lines(spark, folder):
+    return orphan_lines(read_shop_tables(spark, folder).for_shop(1), Period())
+
+
 def _customer_measures(spark, folder):
     return customers.customer_measures(read_shop_tables(spark, folder).for_shop(1), Period())
 
@@ -35,7 +39,7 @@ def _customer_measures(spark, folder):
 # Jobs whose final plan still holds the period scan, and the per-product and per-customer
 # intermediates that ABC and RFM compute once before ranking.
 PUSHDOWN = [
-    analytics.period_sales_lines, analytics.orphan_purchase_lines, analytics.shop_kpis, analytics.daily_revenue,
+    analytics.period_sales_lines, _orphan_lines, analytics.shop_kpis, analytics.daily_revenue,
     analytics.revenue_chart, analytics.all_shops_revenue_chart, analytics.true_order_means,
     _product_totals, _customer_measures,
 ]
