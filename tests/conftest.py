@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import duckdb
 import pytest
@@ -26,6 +27,8 @@ def data_root() -> str:
 def spark():
     session = local_session(4, shuffle_partitions=4, app="storelens-tests")
     session.sparkContext.setLogLevel("ERROR")
+    # Tests run on one machine: a fresh local folder stands in for the cluster's shared one.
+    session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="storelens-tests-"))
     yield session
 
 
