@@ -27,8 +27,10 @@ def data_root() -> str:
 def spark():
     session = local_session(4, shuffle_partitions=4, app="storelens-tests")
     session.sparkContext.setLogLevel("ERROR")
-    # Tests run on one machine: a fresh local folder stands in for the cluster's shared one.
-    session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="storelens-tests-"))
+    # Tests run on one machine: unless the session names a checkpoint folder, a fresh local one
+    # stands in for the cluster's shared folder.
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="storelens-tests-"))
     yield session
 
 
