@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from storelens.session import fresh_location
 
 
+# Columns each stored table is sorted on within a written file, after the shop.
+CLUSTER_BY = {"purchase_item": ("purchase_timestamp",)}
+
+
 @dataclass
 class TableStore:
     """Current location of each stored table; ``commit`` moves a table to a new version."""
@@ -31,10 +35,18 @@ class TableStore:
         return self.spark.read.parquet(self.location(name))
 
     def commit(self, name: str, df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new version of ``name`` and return it read back, in column order."""
+        """Write ``df`` as the new version of ``name`` and return it read back, in column order.
+
+        Purchase lines are sorted by time inside each file, so the Parquet
+        row-group statistics let a period filter skip most of a shop's files.
+        """
         columns = columns or df.columns
         path = fresh_location(self.spark, name)
-        writer = df.select(*columns).write.mode("errorifexists")
+        out = df.select(*columns)
+        order = [c for c in ("shop_id", *CLUSTER_BY.get(name, ())) if c in columns]
+        if len(order) > 1:
+            out = out.sortWithinPartitions(*order)
+        writer = out.write.mode("errorifexists")
         if "shop_id" in columns:
             writer = writer.partitionBy("shop_id")
         writer.parquet(path)
