@@ -301,10 +301,21 @@ SELECT s.shop_id, '{table}' AS "table",
 FROM shops s)"""
 
 
-SYNC_ALL_SHOPS_SQL = "\nUNION ALL\n".join(_sync_counts_sql(t, r, "TRUE") for t, r in TABLES.items())
-SYNC_SHOP_SQL = "SELECT * EXCLUDE (shop_id) FROM (" + "\nUNION ALL\n".join(
-    _sync_counts_sql(t, r, "shop_id = 1") for t, r in TABLES.items()
-) + ") WHERE shop_id = 1"
+def _sync_sql(shop_filter: str) -> str:
+    per_table = "\nUNION ALL\n".join(_sync_counts_sql(t, r, shop_filter) for t, r in TABLES.items())
+    return f"""WITH counts AS ({per_table}),
+shops AS (SELECT DISTINCT shop_id FROM counts),
+tables AS (SELECT * FROM (VALUES ('customer'), ('product'), ('purchase_item')) t("table"))
+SELECT s.shop_id, t."table",
+       CAST(coalesce(c.batch_rows, 0) AS BIGINT) AS batch_rows, CAST(coalesce(c.rejected, 0) AS BIGINT) AS rejected,
+       CAST(coalesce(c.applied_keys, 0) AS BIGINT) AS applied_keys, CAST(coalesce(c.inserted, 0) AS BIGINT) AS inserted,
+       CAST(coalesce(c.rows_after, 0) AS BIGINT) AS rows_after
+FROM shops s CROSS JOIN tables t LEFT JOIN counts c ON c.shop_id = s.shop_id AND c."table" = t."table"
+"""
+
+
+SYNC_ALL_SHOPS_SQL = _sync_sql("TRUE")
+SYNC_SHOP_SQL = "SELECT * EXCLUDE (shop_id) FROM (" + _sync_sql("shop_id = 1") + ") WHERE shop_id = 1"
 
 PAGED_SYNC_REPLAY_SQL = f"""WITH batch AS (SELECT * FROM customer_page WHERE shop_id = 1),
 valid AS (SELECT * FROM batch WHERE {_valid_sql(CUSTOMERS)}),
