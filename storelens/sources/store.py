@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from storelens.session import fresh_location
 
@@ -27,12 +28,18 @@ class TableStore:
     spark: SparkSession
     folder: str
     locations: dict[str, str] = field(default_factory=dict)
+    schemas: dict[str, StructType] = field(default_factory=dict)
 
     def location(self, name: str) -> str:
         return self.locations.get(name, f"{self.folder.rstrip('/')}/{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.location(name))
+        # A committed version is read with the schema it was written with, which also covers an
+        # empty version (a write of no rows leaves no data files to take a schema from).
+        reader = self.spark.read
+        if name in self.schemas:
+            reader = reader.schema(self.schemas[name])
+        return reader.parquet(self.location(name))
 
     def commit(self, name: str, df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return it read back, in column order.
@@ -51,6 +58,7 @@ class TableStore:
             writer = writer.partitionBy("shop_id")
         writer.parquet(path)
         self.locations[name] = path
+        self.schemas[name] = out.schema
         return self.read(name).select(*columns)
 
 

@@ -42,3 +42,42 @@ def test_sync_rerun_gives_the_same_tables(spark, small_dir):
     second = {name: sorted(spark_rows(store.read(name))) for name in ("shop_customer", "purchase_item")}
     assert first == second
     assert all(r[5] == 0 for r in counts)
+
+
+def test_every_seen_shop_gets_a_row_per_table(spark):
+    """Shop 9 appears only in the catalogue pages and shop 2 only in stored rows; made-up rows."""
+    from storelens.model import CUSTOMER_SCHEMA, PRODUCT_SCHEMA, PURCHASE_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="tiny-shops-")
+    spark.createDataFrame([("c1", 1, "Ann", None, "a@example.test")], CUSTOMER_SCHEMA).write.parquet(
+        f"{folder}/shop_customer.parquet")
+    spark.createDataFrame([("p0", 2, "Old", None)], PRODUCT_SCHEMA).write.parquet(f"{folder}/shop_product.parquet")
+    spark.createDataFrame([("l0", 2, "o0", "c0", "p0", 1, None, None)], PURCHASE_SCHEMA).write.parquet(
+        f"{folder}/purchase_item.parquet")
+    spark.createDataFrame(
+        [(0, 0, 1, "c1", "Ann", "B", "a@example.test", None)],
+        "page bigint, position int, shop_id bigint, id string, first_name string, last_name string, "
+        "email string, sent_at timestamp",
+    ).write.parquet(f"{folder}/customer_page.parquet")
+    spark.createDataFrame(
+        [(0, 0, 9, "p1", "Kite", None, 5.0, 80, None)],
+        "page bigint, position int, shop_id bigint, id string, title string, url string, price double, "
+        "priority int, sent_at timestamp",
+    ).write.parquet(f"{folder}/product_page.parquet")
+    spark.createDataFrame(
+        [(0, 0, 2, "l1", None, "c0", "p0", 1, 1.0, None, None)],
+        "page bigint, position int, shop_id bigint, id string, order_id string, customer_id string, "
+        "product_id string, quantity bigint, price double, purchase_timestamp timestamp, sent_at timestamp",
+    ).write.parquet(f"{folder}/purchase_page.parquet")
+    rows = sorted(spark_rows(syncing.sync(syncing.PageConnector(spark, folder), TableStore(spark, folder), None)))
+    assert rows == [
+        (1, "customer", 1, 0, 1, 0, 1),
+        (1, "product", 0, 0, 0, 0, 0),
+        (1, "purchase_item", 0, 0, 0, 0, 0),
+        (2, "customer", 0, 0, 0, 0, 0),
+        (2, "product", 0, 0, 0, 0, 1),
+        (2, "purchase_item", 1, 1, 0, 0, 1),
+        (9, "customer", 0, 0, 0, 0, 0),
+        (9, "product", 1, 0, 1, 1, 1),
+        (9, "purchase_item", 0, 0, 0, 0, 0),
+    ]
