@@ -151,3 +151,34 @@ def test_orphans_and_sales_split_the_period_lines(spark):
     orphans = {r[1]: r[5] for r in spark_rows(sales.orphan_lines(tables, PERIOD))}
     assert sold == {"i02", "i03", "i04", "i05", "i06", "i07", "i10"}
     assert orphans == {"i08": "product", "i09": "customer"}
+
+
+def test_report_of_an_empty_period_has_empty_lists(spark):
+    import json
+
+    from storelens.plans.history import build_reports
+
+    empty = Period("2020-01-01 00:00:00", "2020-12-31 23:59:59", "UTC")
+    docs = spark_rows(build_reports(shop(spark), empty, kpis.shop_list(spark, 1)))
+    assert len(docs) == 1
+    doc = json.loads(docs[0][1])
+    assert doc["customersWithStats"] == [] and doc["productsWithStats"] == []
+    assert doc["revenueValueChartByDay"] == []
+    assert (doc["customerCount"], doc["purchasesCount"], doc["totalValue"]) == (5, 10, 0.0)
+    assert doc["averagePurchaseValue"] is None and doc["averagePurchaseUniqueItemsCount"] is None
+
+
+def test_report_lists_keep_their_order_and_nulls(spark):
+    import json
+
+    from storelens.plans.history import build_reports
+
+    doc = json.loads(spark_rows(build_reports(shop(spark), PERIOD, kpis.shop_list(spark, 1)))[0][1])
+    assert [p["id"] for p in doc["productsWithStats"]] == ["p1", "p2", "p3", "p4"]
+    assert doc["productsWithStats"][1]["shopUrl"] is None
+    assert [c["id"] for c in doc["customersWithStats"]] == ["c1", "c2", "c3", "c4"]
+    assert doc["customersWithStats"][1]["lastName"] is None
+    assert doc["customersWithStats"][0]["firstPurchaseTimestamp"] == "2024-01-01T00:00:00"
+    assert [p["date"] for p in doc["revenueValueChartByDay"][:4]] == [
+        "2024-01-01", "2024-01-16", "2024-01-21", "2024-01-31"]
+    assert len(doc["revenueValueChartByDay"]) == 64

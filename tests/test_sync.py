@@ -81,3 +81,14 @@ def test_every_seen_shop_gets_a_row_per_table(spark):
         (9, "product", 1, 0, 1, 1, 1),
         (9, "purchase_item", 0, 0, 0, 0, 0),
     ]
+
+
+def test_jdbc_reads_are_routed_to_the_shop_schema():
+    from storelens.sources.jdbc import JdbcSource
+
+    # A made-up connection string; nothing connects to it.
+    source = JdbcSource("jdbc:postgresql://db.example.test/shops", {"user": "reader"})
+    options = source.options(3, "purchase_item")
+    assert options["dbtable"] == "shop_3.purchase_item"
+    assert options["url"] == "jdbc:postgresql://db.example.test/shops" and options["user"] == "reader"
+    assert source.table_name(12, "shop_customer") == "shop_12.customer"
