@@ -50,6 +50,10 @@ class TableStore:
         columns = columns or df.columns
         path = fresh_location(self.spark, name)
         out = df.select(*columns)
+        if "shop_id" in columns:
+            # Group each shop's rows into few files; adaptive execution splits a shop too large
+            # for one task and merges small ones, so a hot shop never lands in a single task.
+            out = out.hint("rebalance", "shop_id")
         order = [c for c in ("shop_id", *CLUSTER_BY.get(name, ())) if c in columns]
         if len(order) > 1:
             out = out.sortWithinPartitions(*order)
