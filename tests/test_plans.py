@@ -41,6 +41,7 @@ def _customer_measures(spark, folder):
 PUSHDOWN = [
     analytics.period_sales_lines, _orphan_lines, analytics.shop_kpis, analytics.daily_revenue,
     analytics.revenue_chart, analytics.all_shops_revenue_chart, analytics.true_order_means,
+    analytics.kpis_by_month,
     _product_totals, _customer_measures,
 ]
 
