@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import packing, repetition, sharding, token_files, url_rules
+from storelens.llm import decontamination, language, packing, repeated_passages, repetition, sharding, token_files, url_rules
 from storelens.llm.staging import table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -55,3 +55,24 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack every document's tokens into training sequences of up to 1024."""
     docs = table(spark, folder, "documents")
     return packing.pack_documents(docs, tokenizer_file(BYTE_TOKENIZER), end_id=0)
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language; a fifth of the documents, by id, is held out from learning."""
+    docs = table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    filters = language.learn_filters(docs.where(~held_out))
+    judged = language.identify_language(docs.select("doc_id", "text"), filters)
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that contain a test item of the benchmark."""
+    return decontamination.contained_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut passages that an earlier document has; per document, what is gone and a digest of what is left."""
+    cut = repeated_passages.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
