@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, language, packing, repeated_passages, repetition, sharding, token_files, url_rules
+from storelens.llm import decontamination, language, near_duplicates, packing, repeated_passages, repetition, sharding, token_files, url_rules
 from storelens.llm.staging import table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -76,3 +76,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     cut = repeated_passages.remove_repeats(table(spark, folder, "documents").select("doc_id", "text"))
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), "[\\x20\\x09-\\x0D]+", " "))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept.cast("binary"), 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that are near copies of each other, directly or through others."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"))
