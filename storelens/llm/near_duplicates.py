@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.links import components
-from storelens.llm.staging import stage
+from storelens.llm.staging import stage, with_ids
 from storelens.llm.words import find_words, mix, pieces, windows
 
 SHINGLE = 5
@@ -33,8 +33,6 @@ PERCENT = 75
 # A shingle counts as frequent from so many documents of one batch on; the most frequent are kept.
 FREQUENT_IN_BATCH = 6
 MAX_FREQUENT = 300_000
-# Ids that are looked up in memory; longer lists are joined.
-MAX_LOCAL_IDS = 2_000_000
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,29 +63,6 @@ def _per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np
             yield batch.column("doc_id").slice(at, len(texts)), *shingle_sets(texts)
 
 
-def _ids(ids: DataFrame) -> np.ndarray | None:
-    """The ids as a sorted array if they are few enough for every task to hold."""
-    if ids.count() > MAX_LOCAL_IDS:
-        return None
-    return np.sort(ids.toPandas().iloc[:, 0].to_numpy(dtype=np.int64))
-
-
-def _with_ids(docs: DataFrame, ids: DataFrame, inside: bool = True) -> DataFrame:
-    """The documents whose id is (or is not) in ``ids``; long lists are joined, short ones looked up."""
-    local = _ids(ids)
-    if local is None:
-        return docs.join(ids.toDF("doc_id"), "doc_id", "left_semi" if inside else "left_anti")
-    shared = docs.sparkSession.sparkContext.broadcast(local)
-
-    @F.pandas_udf("boolean")
-    def known(column: pd.Series) -> pd.Series:
-        values = column.to_numpy(dtype=np.int64)
-        at = np.minimum(np.searchsorted(shared.value, values), max(0, len(shared.value) - 1))
-        return pd.Series((shared.value[at] == values) == inside if len(shared.value) else np.full(len(values), not inside))
-
-    return docs.where(known("doc_id"))
-
-
 def _overview(docs: DataFrame) -> DataFrame:
     """Per document its set's size and 128-bit key; and frequent shingles, with counts, where ``doc_id`` is null."""
     names = ["doc_id", "n", "key", "key2"]
@@ -179,13 +154,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = (full.join(first.where("docs > 1").drop("docs"), ["key", "key2", "n"])
               .where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
     copies = stage(copies, "equal-sets")
-    docs = _with_ids(docs, copies.select("a"), inside=False)
+    docs = with_ids(docs, copies.select("a"), inside=False)
 
     shared = Window.partitionBy("shingle")
     buckets = (_prefixes(docs, frequent).withColumn("least", F.min("id").over(shared))
                .withColumn("most", F.max("id").over(shared)).where("least < most").drop("most"))
     buckets = stage(buckets, "shared-prefixes")
-    sets = stage(_sets(_with_ids(docs, buckets.select("id").distinct())), "shingle-sets")
+    sets = stage(_sets(with_ids(docs, buckets.select("id").distinct())), "shingle-sets")
 
     tries = buckets.where("id <> least").groupBy("id", "least").count()
     best = tries.groupBy("id").agg(F.max_by("least", F.struct("count", -F.col("least"))).alias("b"))
@@ -212,7 +187,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the least id; repeated ids count once."""
-    found = near_duplicates(docs)
-    gone = stage(found.where("doc_id <> component_id").select("doc_id"), "near-copies")
-    return _with_ids(docs.where(F.col("doc_id").isNotNull()), gone, inside=False).dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates, the one with the least id; of repeated ids one row."""
+    docs = docs.where(F.col("doc_id").isNotNull())
+    found = stage(near_duplicates(docs), "near-duplicates")
+    gone = stage(found.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
+    repeated = stage(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    kept = with_ids(docs, gone, inside=False)
+    return with_ids(kept, repeated, inside=False).union(with_ids(kept, repeated).dropDuplicates(["doc_id"]))

@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, language, near_duplicates, packing, repeated_passages, repetition, sharding, token_files, url_rules
+from storelens.llm import (
+    decontamination, language, main_text, near_duplicates, packing, repeated_passages, repetition, sharding, token_files,
+    url_rules,
+)
 from storelens.llm.staging import table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -81,3 +84,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that are near copies of each other, directly or through others."""
     return near_duplicates.near_duplicates(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return main_text.extract_main_text(table(spark, folder, "pages"))

@@ -6,8 +6,9 @@ has three steps:
 
 1. confirm: each block sends the hashes of its windows, dealt by hash, and
    learns which of them an earlier block has, too;
-2. compile: the recurring windows of a block become an Aho-Corasick automaton
-   over words, in shards of bounded size;
+2. compile: windows that always follow each other are joined to one phrase, and
+   a block's recurring phrases become Aho-Corasick automata over words, in
+   shards of bounded size;
 3. locate: all documents of the block stream through its automata, and every
    word of a window whose first document is another one is cut out.
 
@@ -30,8 +31,8 @@ from storelens.llm.words import Words, find_words, pieces, windows
 
 WINDOW = 13
 BLOCK_BYTES = 6_000_000
-# Phrases in one automaton; a block with more gets several.
-SHARD_PHRASES = 150_000
+# Words of all phrases in one automaton; a block with more gets several.
+SHARD_WORDS = 1_500_000
 # Quantiles of the ids that are looked up; between two of them blocks have equal widths.
 MAX_QUANTILES = 1_000
 _LAST = (1 << 63) - 1
@@ -114,29 +115,55 @@ def _earlier(blocks: DataFrame, shards: int) -> DataFrame:
         out = [_planes(pd.unique(keys[codes[late & (block == n)]])) for n in numbers]
         return pa.table({_BLOCK: pa.array(numbers, pa.int64()), _HASHES: pa.array(out, pa.binary())})
 
-    sent = blocks.select(_BLOCK, "text").mapInArrow(send, schema)
+    sent = blocks.mapInArrow(send, schema)
     return sent.groupBy(_SHARD).applyInArrow(answer, f"{_BLOCK} long, {_HASHES} binary")
 
 
-def _cover(words: Words, symbols: np.ndarray, doc_ids: np.ndarray, phrases: np.ndarray,
-           first_docs: np.ndarray) -> np.ndarray:
-    """Marks words inside windows that start in an earlier document.
+def _phrases(codes: np.ndarray, at: np.ndarray, first: np.ndarray, recurs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Recurring phrases: first word and length of one occurrence each, and the first document.
 
-    ``phrases`` are the first words of one occurrence of each recurring
-    window, ``first_docs`` the least document id that has it.
+    Two windows belong to one phrase if every occurrence of one stands next to
+    an occurrence of the other, so a phrase occurs exactly where its windows do.
     """
+    near = np.diff(at) == 1
+    follow, lead = np.full(len(codes), -1), np.full(len(codes), -1)
+    follow[:-1][near] = codes[1:][near]
+    lead[1:][near] = codes[:-1][near]
+    only = []
+    for other in (follow, lead):
+        low, high = np.full(len(first), len(first)), np.full(len(first), -1)
+        np.minimum.at(low, codes, other)
+        np.maximum.at(high, codes, other)
+        only.append(low == high)
+    a, b = codes[:-1], codes[1:]
+    joined = near & only[0][a] & only[1][b] & recurs[a] & recurs[b] & (first[a] == first[b])
+    joined = np.append(joined, False)
+    one = np.empty(len(first), dtype=np.int64)
+    one[codes] = np.arange(len(codes))
+    heads = np.flatnonzero(recurs)
+    heads = heads[(one[heads] == 0) | ~joined[one[heads] - 1]]
+    stops = np.flatnonzero(~joined)
+    length = stops[np.searchsorted(stops, one[heads])] - one[heads] + WINDOW
+    return at[one[heads]], length, first[heads]
+
+
+def _cover(words: Words, symbols: np.ndarray, doc_ids: np.ndarray, start: np.ndarray, length: np.ndarray,
+           first: np.ndarray) -> np.ndarray:
+    """Marks the words of every phrase that an earlier document has."""
     covered = np.zeros(len(symbols) + 1, dtype=np.int64)
     text = symbols.tolist()
-    for at in range(0, len(phrases), SHARD_PHRASES):
+    shard = np.cumsum(length) // SHARD_WORDS
+    for number in np.unique(shard):
+        own = [x[shard == number].tolist() for x in (start, length, first)]
         automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS, ahocorasick.KEY_SEQUENCE)
-        for start, first in zip(phrases[at:at + SHARD_PHRASES].tolist(), first_docs[at:at + SHARD_PHRASES].tolist()):
-            automaton.add_word(tuple(text[start:start + WINDOW]), first)
+        for i, (at, size) in enumerate(zip(own[0], own[1])):
+            automaton.add_word(tuple(text[at:at + size]), i)
         automaton.make_automaton()
         for i, doc_id in enumerate(doc_ids.tolist()):
             low = int(words.first[i])
-            for end, first in automaton.iter(tuple(text[low:int(words.first[i + 1])])):
-                if first < doc_id:
-                    covered[low + end - WINDOW + 1] += 1
+            for end, phrase in automaton.iter(tuple(text[low:int(words.first[i + 1])])):
+                if own[2][phrase] < doc_id:
+                    covered[low + end - own[1][phrase] + 1] += 1
                     covered[low + end + 1] -= 1
     return np.cumsum(covered)[:-1] > 0
 
@@ -175,16 +202,14 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             doc = ids[np.searchsorted(words.first, at, side="right") - 1]
             first = np.full(len(keys), _LAST)
             np.minimum.at(first, codes, doc)
-            one = np.empty(len(keys), dtype=np.int64)
-            one[codes] = at
             late = np.zeros(len(keys), dtype=bool)
             late[codes[doc > first[codes]]] = True
             sent = [_from_planes(x) for x in earlier.column(_HASHES).to_pylist()]
             before = np.isin(keys, np.concatenate(sent)) if sent else np.zeros(len(keys), dtype=bool)
             first[before] = -_LAST
-            use = np.flatnonzero(late | before)
-            if len(use):
-                covered = _cover(words, pd.factorize(hashes)[0], ids, one[use], first[use])
+            if (late | before).any():
+                found = _phrases(codes, at, first, late | before)
+                covered = _cover(words, pd.factorize(hashes)[0], ids, *found)
                 total = np.concatenate([[0], np.cumsum(covered)])
                 removed = np.diff(total[words.first])
                 for i in np.flatnonzero(removed):
