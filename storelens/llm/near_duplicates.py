@@ -6,7 +6,8 @@ sets must share a shingle among the first quarter of each set: the prefix.
 Frequent shingles make prefixes costly, so a document's prefix is lengthened
 by one shingle for each frequent one in it, and two documents must then share
 that many more. As the frequent ones can't be all that they share, only the
-others are matched.
+others are matched. Two long sets must share more of their prefixes than two
+short ones, which rules out most pairs that only have a passage in common.
 
 A bucket holds the sets with one prefix shingle. Each set is first compared
 with one set that it shares most buckets with, which gathers large groups of
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.links import components
@@ -107,21 +108,34 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.mapInArrow(cut, "shingle long, id long, n long")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _enough(n: str, n2: str, shared: str) -> Column:
+    """Whether two sets that share ``shared`` prefix shingles can be similar.
+
+    What two sets share beyond the prefix that ends first is at most the rest
+    of that set, which is one less than ``PERCENT`` of it.
+    """
+    need = F.ceil((F.col(n) + F.col(n2)) * PERCENT / (100 + PERCENT) - 1e-6)
+    return F.col(shared) >= need - (F.ceil(F.greatest(n, n2) * PERCENT / 100) - 1)
+
+
+def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those ``pairs(a, b)`` whose whole sets are similar enough."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)])
                 both.sort(kind="stable")
                 same = int(np.count_nonzero(both[1:] == both[:-1]))
                 keep.append(100 * same >= PERCENT * (len(both) - same))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    x, y = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x")), sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    pairs = stage(pairs.select("a", "b"), "candidate-pairs")
+    ids = pairs.select("a").union(pairs.select("b")).distinct()
+    sets = stage(_sets(with_ids(docs, ids)), "shingle-sets")
+    x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
+    similar = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    return stage(similar, "similar-pairs")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -157,29 +171,29 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = with_ids(docs, copies.select("a"), inside=False)
 
     shared = Window.partitionBy("shingle")
-    buckets = (_prefixes(docs, frequent).withColumn("least", F.min("id").over(shared))
-               .withColumn("most", F.max("id").over(shared)).where("least < most").drop("most"))
+    buckets = (_prefixes(docs, frequent).withColumn("least", F.min(F.struct("id", "n")).over(shared))
+               .withColumn("most", F.max("id").over(shared)).where("least.id < most").drop("most"))
     buckets = stage(buckets, "shared-prefixes")
-    sets = stage(_sets(with_ids(docs, buckets.select("id").distinct())), "shingle-sets")
 
-    tries = buckets.where("id <> least").groupBy("id", "least").count()
-    best = tries.groupBy("id").agg(F.max_by("least", F.struct("count", -F.col("least"))).alias("b"))
-    links = stage(_similar(best.select(F.col("id").alias("a"), "b"), sets), "similar-pairs")
+    tries = buckets.where("id <> least.id").groupBy("id", "n", "least").count()
+    tries = tries.select("id", F.col("least.id").alias("b"), "count", "n", F.col("least.n").alias("n2"))
+    best = (tries.where(_enough("n", "n2", "count")).groupBy(F.col("id").alias("a"))
+            .agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
+    links = _similar(best, docs)
 
-    # Pairs within a group are settled; all others that share a prefix shingle are compared.
-    grouped = buckets.join(components(links), "id", "left").withColumn("group", F.coalesce("component_id", "id"))
-    grouped = stage(grouped.select("shingle", "id", "n", "group"), "grouped-prefixes")
+    # Pairs within a group are settled; all others that share enough of their prefixes are compared.
+    grouped = (buckets.select("shingle", "id", "n").join(components(links), "id", "left")
+               .withColumn("group", F.coalesce("component_id", "id")).drop("component_id"))
+    grouped = stage(grouped, "grouped-prefixes")
     own = grouped.groupBy("shingle", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    other = own.toDF("shingle", "group2", "low2", "high2")
-    open_pairs = own.join(other, "shingle").where("`group` < group2").where(
+    open_pairs = own.join(own.toDF("shingle", "group2", "low2", "high2"), "shingle").where("`group` < group2").where(
         (F.col("high") * 100 >= F.col("low2") * PERCENT) & (F.col("high2") * 100 >= F.col("low") * PERCENT))
-    left = grouped.select("shingle", "group", F.col("id").alias("a"), "n")
-    right = grouped.select("shingle", F.col("group").alias("group2"), F.col("id").alias("b"), F.col("n").alias("n2"))
+    left = grouped.toDF("a", "shingle", "n", "group")
+    right = grouped.toDF("b", "shingle", "n2", "group2")
     rest = (open_pairs.select("shingle", "group", "group2").join(left, ["shingle", "group"])
             .join(right, ["shingle", "group2"]).where(F.least("n", "n2") * 100 >= F.greatest("n", "n2") * PERCENT)
-            .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
-    rest = rest.join(best.select(F.col("id").alias("a"), "b"), ["a", "b"], "left_anti")
-    more = _similar(rest, sets)
+            .groupBy("a", "b", "n", "n2").count().where(_enough("n", "n2", "count")))
+    more = _similar(rest, docs)
 
     groups = components(links.union(more).union(copies))
     return (each.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
