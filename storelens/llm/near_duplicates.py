@@ -10,9 +10,9 @@ others are matched. Two long sets must share more of their prefixes than two
 short ones, which rules out most pairs that only have a passage in common.
 
 A bucket holds the sets with one prefix shingle. Each set is first compared
-with one set that it shares most buckets with, which gathers large groups of
-near copies without forming their pairs. What is left are pairs between
-different groups of a bucket, and all of those are compared.
+with one set, the bucket head that it shares most buckets with, which gathers
+large groups of near copies without forming their pairs. What is left are pairs between different groups. Those are counted per
+group before any pair is formed, and all that can be similar are compared.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ PERCENT = 75
 # A shingle counts as frequent from so many documents of one batch on; the most frequent are kept.
 FREQUENT_IN_BATCH = 6
 MAX_FREQUENT = 300_000
+# Ratio of sizes up to which the sets of a group are counted together.
+SIZE_BAND = 1.05
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -182,17 +184,19 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = _similar(best, docs)
 
     # Pairs within a group are settled; all others that share enough of their prefixes are compared.
+    # Sets of one group and nearly one size are counted together.
+    band = F.floor(F.log("n") / F.log(F.lit(SIZE_BAND)))
     grouped = (buckets.select("shingle", "id", "n").join(components(links), "id", "left")
-               .withColumn("group", F.coalesce("component_id", "id")).drop("component_id"))
+               .select("shingle", "id", "n", F.struct(F.coalesce("component_id", "id").alias("of"), band.alias("band")).alias("group")))
     grouped = stage(grouped, "grouped-prefixes")
     own = grouped.groupBy("shingle", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    open_pairs = own.join(own.toDF("shingle", "group2", "low2", "high2"), "shingle").where("`group` < group2").where(
-        (F.col("high") * 100 >= F.col("low2") * PERCENT) & (F.col("high2") * 100 >= F.col("low") * PERCENT))
-    left = grouped.toDF("a", "shingle", "n", "group")
-    right = grouped.toDF("b", "shingle", "n2", "group2")
-    rest = (open_pairs.select("shingle", "group", "group2").join(left, ["shingle", "group"])
-            .join(right, ["shingle", "group2"]).where(F.least("n", "n2") * 100 >= F.greatest("n", "n2") * PERCENT)
-            .groupBy("a", "b", "n", "n2").count().where(_enough("n", "n2", "count")))
+    meet = own.join(own.toDF("shingle", "group2", "low2", "high2"), "shingle").where("`group`.of < group2.of")
+    meet = (meet.groupBy("group", "group2")
+            .agg(F.count("*").alias("count"), F.min(F.least("low", "low2")).alias("n"), F.max(F.greatest("high", "high2")).alias("n2")))
+    meet = stage(meet.where(_enough("n", "n2", "count")).select("group", "group2"), "open-groups")
+    members = grouped.select("id", "n", "group").distinct()
+    rest = (meet.join(members.toDF("a", "n", "group"), "group").join(members.toDF("b", "n2", "group2"), "group2")
+            .where(F.least("n", "n2") * 100 >= F.greatest("n", "n2") * PERCENT))
     more = _similar(rest, docs)
 
     groups = components(links.union(more).union(copies))
