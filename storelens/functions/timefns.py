@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 def local_wall_time(ts: Column | str, tz: str) -> Column:
     """The wall-clock time of an instant in zone ``tz``, as ``timestamp_ntz``."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.convert_timezone(None, F.lit(tz), ts)
+    utc = F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
 
 
 def local_day(ts: Column | str, tz: str) -> Column:
@@ -30,4 +31,6 @@ def utc_wall_time(ts: Column | str) -> Column:
 
 def from_utc_wall_time(wall: Column) -> Column:
     """The instant whose UTC wall-clock time is ``wall`` (a ``timestamp_ntz``)."""
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+    seconds = F.unix_date(F.to_date(wall)) * F.lit(86_400) + F.hour(wall) * 3_600 + F.minute(wall) * 60
+    fraction = (F.extract(F.lit("SECOND"), wall) * 1_000_000).cast("long")
+    return F.timestamp_micros(seconds.cast("long") * 1_000_000 + fraction)

@@ -109,11 +109,10 @@ def sorted_positions(df: DataFrame, by: Sequence[str], order: Sequence[Column],
     from storelens.session import materialize
 
     by = list(by)
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     keys = [F.col(c).asc() for c in by] + list(order)
     laid = materialize(
         df.withColumn("_w", weight if weight is not None else F.lit(1))
-        .repartitionByRange(parts, *keys)
+        .repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())

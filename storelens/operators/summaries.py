@@ -11,6 +11,7 @@ from storelens.functions.timefns import local_wall_time
 from storelens.model import Period, ShopTables
 from storelens.operators.kpis import KPI_COLUMNS
 from storelens.operators.sales import customer_keys, in_period, product_keys, with_line_value
+from storelens.session import materialize
 
 
 def abc_class_summary(abc: DataFrame) -> DataFrame:
@@ -117,13 +118,12 @@ def monthly_kpis(tables: ShopTables, shops: DataFrame, first_month: dt.date, las
     lines = lines.join(customer_keys(tables.customers), ["shop_id", "customer_id"], "left_semi")
     lines = lines.join(product_keys(tables.products), ["shop_id", "product_id"], "left_semi")
     wall = local_wall_time("purchase_timestamp", tz)
-    month_start = F.date_trunc("MONTH", wall)
-    month_end = F.timestamp_add("SECOND", F.lit(-1), F.timestamp_add("MONTH", F.lit(1), month_start))
+    month = F.trunc(F.to_date(wall), "MONTH")
+    month_end = F.add_months(month, 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
     monthly = (
         with_line_value(lines)
-        .withColumn("_wall", wall)
-        .withColumn("month", F.to_date(month_start))
-        .where(F.col("_wall") <= month_end)
+        .withColumn("month", month)
+        .where(wall <= month_end)
         .groupBy("shop_id", "month")
         .agg(
             F.countDistinct("customer_id").alias("active_customer_count"),
@@ -148,31 +148,33 @@ def monthly_kpis(tables: ShopTables, shops: DataFrame, first_month: dt.date, las
     )
 
 
-def monthly_new_customers(items: DataFrame, shops: DataFrame, first_month: dt.date, last_month: dt.date,
+def monthly_new_customers(items: DataFrame, shops: DataFrame, first_month: dt.date | None, last_month: dt.date | None,
                           tz: str) -> DataFrame:
     """Per shop and local calendar month: customers whose first purchase falls in it, and the running total.
 
     A customer's first purchase is its earliest line of the shop, any time and
     whatever the line's product, as the RFM first purchase. Lines without a
-    timestamp do not count. Months run from the first to the last day,
-    00:00:00 to 23:59:59 local time; first purchases outside the months are
-    not counted, and the running total starts at the first month.
+    timestamp do not count. The running total includes customers from before
+    the first month. By default the months run from the first shop's opening
+    (``shops`` has ``opened_at``) to the last month before today that brought
+    a new customer, so that wrong clocks don't stretch them.
     """
-    first = (
+    wall = local_wall_time("_first", tz)
+    first = materialize(
         items.where(F.col("purchase_timestamp").isNotNull())
         .groupBy("shop_id", "customer_id")
         .agg(F.min("purchase_timestamp").alias("_first"))
-    )
-    wall = local_wall_time("_first", tz)
-    month_start = F.date_trunc("MONTH", wall)
-    month_end = F.timestamp_add("SECOND", F.lit(-1), F.timestamp_add("MONTH", F.lit(1), month_start))
-    counted = (
-        first.withColumn("_wall", wall)
-        .withColumn("month", F.to_date(month_start))
-        .where((F.col("_wall") <= month_end) & F.col("month").between(F.lit(first_month), F.lit(last_month)))
-        .groupBy("shop_id", "month")
+        .groupBy("shop_id", F.trunc(F.to_date(wall), "MONTH").alias("month"))
         .agg(F.count(F.lit(1)).alias("_new"))
     )
+    opened = F.min(F.trunc(F.to_date(local_wall_time("opened_at", tz)), "MONTH"))
+    last_month = last_month or first.where(F.col("month") <= F.current_date()).agg(F.max("month")).first()[0]
+    first_month = first_month or shops.agg(opened).first()[0] or last_month
+    if last_month is None or first_month > last_month:
+        last_month = first_month = first_month or dt.date(1970, 1, 1)
+    # Customers from before the first month join the running total there.
+    early = first.where(F.col("month") < F.lit(first_month)).groupBy("shop_id").agg(F.sum("_new").alias("_early"))
+    counted = first.where(F.col("month").between(F.lit(first_month), F.lit(last_month)))
     grid = shops.select(
         "shop_id",
         F.explode(F.sequence(F.lit(first_month), F.lit(last_month), F.expr("INTERVAL 1 MONTH"))).alias("month"),
@@ -180,8 +182,10 @@ def monthly_new_customers(items: DataFrame, shops: DataFrame, first_month: dt.da
     running = Window.partitionBy("shop_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         grid.join(counted, ["shop_id", "month"], "left")
+        .join(early, "shop_id", "left")
         .withColumn("new_customers", F.coalesce(F.col("_new"), F.lit(0)).cast("long"))
-        .withColumn("customers_to_date", F.sum("new_customers").over(running).cast("long"))
+        .withColumn("customers_to_date",
+                    (F.sum("new_customers").over(running) + F.coalesce("_early", F.lit(0))).cast("long"))
         .select("shop_id", "month", "new_customers", "customers_to_date")
     )
 
@@ -302,21 +306,20 @@ SELECT g.shop_id, g.month, CAST(coalesce(a, 0) AS BIGINT) AS active_customer_cou
 FROM grid g LEFT JOIN monthly USING (shop_id, month)"""
 
 MONTHLY_NEW_CUSTOMERS_SQL = """WITH firsts AS (
-  SELECT shop_id, customer_id, timezone('Europe/Helsinki', min(purchase_timestamp)) AS wall
-  FROM purchase_item WHERE purchase_timestamp IS NOT NULL GROUP BY ALL
+  SELECT shop_id, customer_id,
+         CAST(date_trunc('month', timezone('Europe/Helsinki', min(purchase_timestamp))) AS DATE) AS month
+  FROM purchase_item WHERE purchase_timestamp IS NOT NULL GROUP BY shop_id, customer_id
 ),
-counted AS (
-  SELECT shop_id, CAST(date_trunc('month', wall) AS DATE) AS month, count(*) AS n
-  FROM firsts
-  WHERE wall <= date_trunc('month', wall) + INTERVAL 1 MONTH - INTERVAL 1 SECOND
-    AND CAST(date_trunc('month', wall) AS DATE) BETWEEN DATE '2022-01-01' AND DATE '2024-12-01'
-  GROUP BY ALL
+bounds AS (
+  SELECT (SELECT CAST(date_trunc('month', timezone('Europe/Helsinki', min(opened_at))) AS DATE) FROM shop_info) AS low,
+         (SELECT max(month) FROM firsts WHERE month <= current_date) AS high
 ),
 grid AS (
   SELECT s.shop_id, CAST(m.m AS DATE) AS month
   FROM (SELECT DISTINCT shop_id FROM shop_info) s,
-       range(DATE '2022-01-01', DATE '2024-12-02', INTERVAL 1 MONTH) m(m)
+       (SELECT unnest(generate_series(low, high, INTERVAL 1 MONTH)) AS m FROM bounds) m
 )
-SELECT g.shop_id, g.month, CAST(coalesce(n, 0) AS BIGINT) AS new_customers,
-       CAST(sum(coalesce(n, 0)) OVER (PARTITION BY g.shop_id ORDER BY g.month) AS BIGINT) AS customers_to_date
-FROM grid g LEFT JOIN counted USING (shop_id, month)"""
+SELECT g.shop_id, g.month,
+       CAST((SELECT count(*) FROM firsts f WHERE f.shop_id = g.shop_id AND f.month = g.month) AS BIGINT) AS new_customers,
+       CAST((SELECT count(*) FROM firsts f WHERE f.shop_id = g.shop_id AND f.month <= g.month) AS BIGINT) AS customers_to_date
+FROM grid g"""

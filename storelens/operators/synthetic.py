@@ -153,10 +153,8 @@ def purchase_lines(customers: DataFrame, catalogue: DataFrame, as_of: str | dt.d
     # The pick table is small (about two rows per product) and read three times: compute it once.
     table = materialize(pick_table(weight_intervals(catalogue)))
     weights = table.select("shop_id", "total_weight").distinct()
-    # Each customer turns into up to 85 lines: spread customers over every core before the
-    # explode, since the customer table alone is too small for adaptive sizing to split it.
-    parallelism = customers.sparkSession.sparkContext.defaultParallelism
-    spread = customers.repartition(parallelism, "shop_id", "customer_id")
+    # Each customer turns into up to 85 lines, so customers are spread before the explode.
+    spread = customers.repartition("shop_id", "customer_id")
     windows = activity_windows(spread, as_of, seed)
     key = _customer_key()
     orders = (

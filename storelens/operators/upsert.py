@@ -92,8 +92,8 @@ def latest_valid(batch: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def stored_unique(target: DataFrame, rules: TableRules) -> DataFrame:
-    """Stored rows, one per key (rows equal in the key are copies of one row)."""
-    return target.select(*rules.columns).dropDuplicates(KEY)
+    """Stored rows in table order; the stored tables hold one row per key."""
+    return target.select(*rules.columns)
 
 
 def merge(target: DataFrame, batch: DataFrame, rules: TableRules) -> DataFrame:
@@ -348,5 +348,5 @@ UNION ALL SELECT 'purchase_item', shop_id, count(*) FROM purchase_item GROUP BY
 
 def replace_rows(target: DataFrame, batch: DataFrame, columns: list[str]) -> DataFrame:
     """Insert ``batch`` rows (one per key) into ``target``, each replacing a stored row with its key."""
-    kept = target.select(*columns).dropDuplicates(KEY).join(batch.select(*KEY), KEY, "left_anti")
+    kept = target.select(*columns).join(batch.select(*KEY), KEY, "left_anti")
     return kept.unionByName(batch.select(*columns)).select(*columns)

@@ -222,8 +222,10 @@ def approx_customer_rfm(spark: SparkSession, folder: str, shop_id: int = DEFAULT
     return approx.approx_rfm(customers.customer_measures(tables, period), tables.customers).drop("shop_id")
 
 
-def monthly_new_customers(spark: SparkSession, folder: str, tz: str = DEFAULT_PERIOD.tz) -> DataFrame:
-    """New customers (by first purchase) per shop and month over the three years of history, with running totals."""
+def monthly_new_customers(spark: SparkSession, folder: str, tz: str = DEFAULT_PERIOD.tz,
+                          first_month: dt.date | None = None, last_month: dt.date | None = None) -> DataFrame:
+    """New customers (by first purchase) per shop and month, with running totals; by default over the whole history."""
+    shops = read_table(spark, folder, "shop_info").select("shop_id", "opened_at")
     return summaries.monthly_new_customers(
-        read_table(spark, folder, "purchase_item"), _shops(spark, folder), HISTORY_FIRST_MONTH, HISTORY_LAST_MONTH, tz
+        read_table(spark, folder, "purchase_item"), shops, first_month, last_month, tz
     )

@@ -29,9 +29,9 @@ CATALOGUE_FIELDS = ["title", "url", "price", "priority"]
 CHUNK_LINES = 100_000
 
 # Signed decimal number: optional sign, digits, optional point and fraction.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # Signed whole number.
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+WHOLE_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def is_blank(value: Column) -> Column:
@@ -41,7 +41,7 @@ def is_blank(value: Column) -> Column:
 
 def split_fields(value: Column) -> Column:
     """Drop all trailing commas, then split at every comma (empty fields kept)."""
-    return F.split(F.regexp_replace(value, ",+$", ""), ",", -1)
+    return F.split(F.regexp_replace(value, r",+\z", ""), ",", -1)
 
 
 def parse_lines(lines: DataFrame, fields: list[str], numeric: bool) -> DataFrame:
