@@ -110,14 +110,14 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return docs.mapInArrow(cut, "shingle long, id long, n long")
 
 
-def _enough(n: str, n2: str, shared: str) -> Column:
-    """Whether two sets that share ``shared`` prefix shingles can be similar.
+def _enough(n: str, n2: str, shared: Column) -> Column:
+    """Whether two sets that share so many prefix shingles can be similar.
 
     What two sets share beyond the prefix that ends first is at most the rest
     of that set, which is one less than ``PERCENT`` of it.
     """
     need = F.ceil((F.col(n) + F.col(n2)) * PERCENT / (100 + PERCENT) - 1e-6)
-    return F.col(shared) >= need - (F.ceil(F.greatest(n, n2) * PERCENT / 100) - 1)
+    return shared >= need - (F.ceil(F.greatest(n, n2) * PERCENT / 100) - 1)
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     tries = buckets.where("id <> least.id").groupBy("id", "n", "least").count()
     tries = tries.select("id", F.col("least.id").alias("b"), "count", "n", F.col("least.n").alias("n2"))
-    best = (tries.where(_enough("n", "n2", "count")).groupBy(F.col("id").alias("a"))
+    best = (tries.where(_enough("n", "n2", F.col("count"))).groupBy(F.col("id").alias("a"))
             .agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
     links = _similar(best, docs)
 
@@ -193,10 +193,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     meet = own.join(own.toDF("shingle", "group2", "low2", "high2"), "shingle").where("`group`.of < group2.of")
     meet = (meet.groupBy("group", "group2")
             .agg(F.count("*").alias("count"), F.min(F.least("low", "low2")).alias("n"), F.max(F.greatest("high", "high2")).alias("n2")))
-    meet = stage(meet.where(_enough("n", "n2", "count")).select("group", "group2"), "open-groups")
-    members = grouped.select("id", "n", "group").distinct()
-    rest = (meet.join(members.toDF("a", "n", "group"), "group").join(members.toDF("b", "n2", "group2"), "group2")
-            .where(F.least("n", "n2") * 100 >= F.greatest("n", "n2") * PERCENT))
+    meet = stage(meet.where(_enough("n", "n2", F.col("count"))).select("group", "group2"), "open-groups")
+    members = grouped.groupBy("id", "n", "group").agg(F.collect_list("shingle").alias("prefix"))
+    left, right = members.toDF("a", "n", "group", "prefix"), members.toDF("b", "n2", "group2", "prefix2")
+    rest = (meet.join(left, "group").join(right, "group2")
+            .where(F.least("n", "n2") * 100 >= F.greatest("n", "n2") * PERCENT)
+            .where(_enough("n", "n2", F.size(F.array_intersect("prefix", "prefix2")))))
     more = _similar(rest, docs)
 
     groups = components(links.union(more).union(copies))

@@ -25,7 +25,7 @@ from storelens.llm.words import pieces
 
 CONTEXTS = (128, 256, 512, 1024)
 STEP_TOKENS = 65_536
-TEXT_BYTES = 8_000_000
+TEXT_BYTES = 4_000_000
 # Sequences and step groups of one task are numbered from its number times this.
 PER_TASK = 1 << 33
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "

@@ -31,7 +31,7 @@ from storelens.llm.words import pieces
 from storelens.session import fresh_location
 
 BLOCK_IDS = 8192
-TEXT_BYTES = 8_000_000
+TEXT_BYTES = 4_000_000
 _MARK = b"BITIDS01"
 _CLOSING = struct.Struct("<QQQQ8s")
 
