@@ -134,9 +134,11 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
 
     pairs = stage(pairs.select("a", "b"), "candidate-pairs")
     ids = pairs.select("a").union(pairs.select("b")).distinct()
-    sets = stage(_sets(with_ids(docs, ids)), "shingle-sets")
-    x, y = sets.toDF("a", "x"), sets.toDF("b", "y")
-    similar = pairs.join(x, "a").join(y, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+    # Both joins read the sets under the same names, so Spark shuffles them once.
+    sets = _sets(with_ids(docs, ids))
+    first = pairs.join(sets, F.col("a") == F.col("id")).select("a", "b", F.col("shingles").alias("x"))
+    both = first.join(sets, F.col("b") == F.col("id")).select("a", "b", "x", F.col("shingles").alias("y"))
+    similar = both.mapInArrow(compare, "a long, b long")
     return stage(similar, "similar-pairs")
 
 
