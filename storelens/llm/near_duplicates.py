@@ -36,6 +36,8 @@ FREQUENT_IN_BATCH = 6
 MAX_FREQUENT = 300_000
 # Ratio of sizes up to which the sets of a group are counted together.
 SIZE_BAND = 1.05
+# Texts compared with one text in one place; more partners are spread over several.
+PARTNERS = 1000
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,35 +122,56 @@ def _enough(n: str, n2: str, shared: Column) -> Column:
     return shared >= need - (F.ceil(F.greatest(n, n2) * PERCENT / 100) - 1)
 
 
+def _near_sizes(low: str, high: str, low2: str, high2: str) -> Column:
+    """Whether sets of such sizes can be similar: the smaller has at least ``PERCENT`` of the larger one's size."""
+    return (F.col(high) * 100 >= F.col(low2) * PERCENT) & (F.col(high2) * 100 >= F.col(low) * PERCENT)
+
+
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those ``pairs(a, b)`` whose whole sets are similar enough."""
+    """Those ``pairs(a, b)`` whose whole sets are similar enough.
+
+    Texts meet in one shuffle: that of each ``b`` comes first and is followed
+    by those that it is compared with. They are shuffled as text, which
+    compresses well where hashes don't. A ``b`` with very many partners stands
+    in several parts.
+    """
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, leads = None, []
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                both = np.concatenate([np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)])
-                both.sort(kind="stable")
-                same = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * same >= PERCENT * (len(both) - same))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            keep, at = np.zeros(len(batch), dtype=bool), 0
+            rows = list(zip(*(batch.column(c).to_pylist() for c in ("b", "part", "leads"))))
+            for _, keys, n in _per_batch([batch]):
+                for one in np.split(keys, np.cumsum(n)[:-1]):
+                    if rows[at][:2] != place:
+                        place, leads = rows[at][:2], []
+                    if rows[at][2]:
+                        leads.append(one)
+                    else:
+                        keep[at] = any(_alike(one, lead) for lead in leads)
+                    at += 1
+            kept = batch.filter(pa.array(keep))
+            yield pa.RecordBatch.from_arrays([kept.column("doc_id"), kept.column("b")], ["a", "b"])
 
     pairs = stage(pairs.select("a", "b"), "candidate-pairs")
-    ids = pairs.select("a").union(pairs.select("b")).distinct()
-    # Both joins read the sets under the same names, so Spark shuffles them once.
-    sets = _sets(with_ids(docs, ids))
-    first = pairs.join(sets, F.col("a") == F.col("id")).select("a", "b", F.col("shingles").alias("x"))
-    both = first.join(sets, F.col("b") == F.col("id")).select("a", "b", "x", F.col("shingles").alias("y"))
-    similar = both.mapInArrow(compare, "a long, b long")
-    return stage(similar, "similar-pairs")
-
-
-def _sets(docs: DataFrame) -> DataFrame:
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, keys, n in _per_batch(batches):
-            parts = np.split(keys, np.cumsum(n)[:-1])
-            yield pa.RecordBatch.from_arrays([ids, pa.array([p.tobytes() for p in parts], pa.binary())], ["id", "shingles"])
-
-    return docs.mapInArrow(whole, "id long, shingles binary")
+    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
+    first = parts.select(F.col("b").alias("doc_id"), "b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
+                         F.lit(True).alias("leads"))
+    others = pairs.join(parts, "b").select(F.col("a").alias("doc_id"), "b", F.pmod(F.xxhash64("a"), "parts").alias("part"),
+                                           F.lit(False).alias("leads"))
+    places = stage(first.union(others), "meeting-places")
+    texts = with_ids(docs, places.select("doc_id").distinct()).join(places, "doc_id")
+    met = texts.repartition("b", "part").sortWithinPartitions("b", "part", F.desc("leads"))
+    return stage(met.mapInArrow(compare, "a long, b long"), "similar-pairs")
+
+
+def _alike(x: np.ndarray, y: np.ndarray) -> bool:
+    """Whether two sets share enough of their shingles."""
+    if PERCENT * max(len(x), len(y)) > 100 * min(len(x), len(y)):
+        return False
+    both = np.concatenate([x, y])
+    both.sort(kind="stable")
+    same = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * same >= PERCENT * (len(both) - same)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -181,7 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     tries = buckets.where("id <> least.id").groupBy("id", "n", "least").count()
     tries = tries.select("id", F.col("least.id").alias("b"), "count", "n", F.col("least.n").alias("n2"))
-    best = (tries.where(_enough("n", "n2", F.col("count"))).groupBy(F.col("id").alias("a"))
+    best = (tries.where(_near_sizes("n", "n", "n2", "n2") & _enough("n", "n2", F.col("count"))).groupBy(F.col("id").alias("a"))
             .agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
     links = _similar(best, docs)
 
@@ -193,13 +216,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     grouped = stage(grouped, "grouped-prefixes")
     own = grouped.groupBy("shingle", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
     meet = own.join(own.toDF("shingle", "group2", "low2", "high2"), "shingle").where("`group`.of < group2.of")
-    meet = (meet.groupBy("group", "group2")
-            .agg(F.count("*").alias("count"), F.min(F.least("low", "low2")).alias("n"), F.max(F.greatest("high", "high2")).alias("n2")))
-    meet = stage(meet.where(_enough("n", "n2", F.col("count"))).select("group", "group2"), "open-groups")
+    meet = (meet.where(_near_sizes("low", "high", "low2", "high2")).groupBy("group", "group2")
+            .agg(F.count("*").alias("count"), *(F.min(c).alias(c) for c in ("low", "low2")), *(F.max(c).alias(c) for c in ("high", "high2"))))
+    # Rounding can ask for one more shingle of the outer sizes than of those between.
+    between = F.expr("int(low < high or low2 < high2)")
+    meet = (meet.withColumn("n", F.least("low", "low2")).withColumn("n2", F.greatest("high", "high2"))
+            .where(_enough("n", "n2", F.col("count") + between)))
+    meet = stage(meet.select("group", "group2"), "open-groups")
     members = grouped.groupBy("id", "n", "group").agg(F.collect_list("shingle").alias("prefix"))
     left, right = members.toDF("a", "n", "group", "prefix"), members.toDF("b", "n2", "group2", "prefix2")
     rest = (meet.join(left, "group").join(right, "group2")
-            .where(F.least("n", "n2") * 100 >= F.greatest("n", "n2") * PERCENT)
+            .where(_near_sizes("n", "n", "n2", "n2"))
             .where(_enough("n", "n2", F.size(F.array_intersect("prefix", "prefix2")))))
     more = _similar(rest, docs)
 
