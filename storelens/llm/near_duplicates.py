@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -81,8 +80,11 @@ def _overview(docs: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(n, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums)], names)
                 seen.append(keys)
-            codes, keys = pd.factorize(np.concatenate(seen)) if seen else (np.zeros(0, int), np.zeros(0, np.uint64))
-            times = np.bincount(codes, minlength=len(keys))
+            keys = np.concatenate(seen or [np.zeros(0, dtype=np.uint64)])
+            del seen
+            keys.sort()
+            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+            keys, times = keys[first], np.diff(first, append=len(keys))
             often = times >= FREQUENT_IN_BATCH
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(int(often.sum()), pa.int64()), pa.array(times[often], pa.int64()),
