@@ -1,8 +1,10 @@
 """Streaming jobs: connector pages arrive as a stream and the stored tables follow.
 
 Each job consumes everything available in its page table in micro-batches
-(checkpointed, so a stopped job resumes where it left off) and returns the
-resulting table, read back from the last committed version.
+and returns the resulting table, read back from the last committed version.
+Progress and versions are kept under ``root``, a folder in shared storage: a
+job started again with the same ``root`` goes on where the last one stopped.
+Without it, each call starts anew.
 """
 
 from __future__ import annotations
@@ -18,24 +20,24 @@ def _initial(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{upsert.TABLES[table].stored}.parquet"
 
 
-def stream_customer_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_customer_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stored customers kept current from the stream of customer pages."""
-    return upsert_stream(spark, folder, "customer", _initial(folder, "customer")).result()
+    return upsert_stream(spark, folder, "customer", _initial(folder, "customer"), root).result()
 
 
-def stream_product_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_product_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stored products kept current from the stream of catalogue pages."""
-    return upsert_stream(spark, folder, "product", _initial(folder, "product")).result()
+    return upsert_stream(spark, folder, "product", _initial(folder, "product"), root).result()
 
 
-def stream_purchase_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_purchase_upsert(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stored purchase lines kept current from the stream of purchase pages."""
-    return upsert_stream(spark, folder, "purchase_item", _initial(folder, "purchase_item")).result()
+    return upsert_stream(spark, folder, "purchase_item", _initial(folder, "purchase_item"), root).result()
 
 
-def stream_daily_revenue(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ, root: str | None = None) -> DataFrame:
     """Revenue and lines per shop and local day over the current lines, maintained as pages stream in."""
-    target = upsert_stream(spark, folder, "purchase_item", _initial(folder, "purchase_item"), daily_tz=tz)
+    target = upsert_stream(spark, folder, "purchase_item", _initial(folder, "purchase_item"), root, daily_tz=tz)
     return target.daily_result()
 
 

@@ -57,6 +57,18 @@ def test_purchase_stream_in_many_batches_with_a_restart(spark, mid_dir, duck_mid
     assert_same(target.daily_result(), duck_mid, streaming.STREAM_DAILY_REVENUE_SQL, sort_by=["shop_id", "date"])
 
 
+def test_job_resumes_under_its_root(spark, mid_dir, duck_mid):
+    pages = _split_pages(mid_dir, "customer_page", 2)
+    folder, root = tempfile.mkdtemp(prefix="shop-"), tempfile.mkdtemp(prefix="stream-")
+    stored = pq.read_table(os.path.join(mid_dir, "shop_customer.parquet"))
+    for name in sorted(os.listdir(pages)):
+        pq.write_table(stored, os.path.join(folder, "shop_customer.parquet"))
+        os.link(os.path.join(pages, name), os.path.join(folder, name))
+        result = streaming.stream_customer_upsert(spark, folder, root)
+        stored = stored.slice(0, 0)  # the second run has only the first one's table to build on
+    assert_same(result, duck_mid, upsert.UPSERT_CUSTOMERS_SQL, sort_by=["shop_id", "id"])
+
+
 def test_replayed_batch_is_applied_once(spark, mid_dir, duck_mid):
     pages = _split_pages(mid_dir, "purchase_page", 2)
     files = sorted(os.listdir(pages))

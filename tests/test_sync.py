@@ -34,6 +34,12 @@ def test_unavailable_source_is_one_sync_error(spark, small_dir):
     assert connector.closed
 
 
+def test_counts_are_final_when_the_source_closes(spark, small_dir):
+    counts = syncing.sync(syncing.PageConnector(spark, small_dir), TableStore(spark, small_dir), 1)
+    assert counts.inputFiles() == []
+    assert "FileScan" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_sync_rerun_gives_the_same_tables(spark, small_dir):
     store = TableStore(spark, small_dir)
     syncing.sync(syncing.PageConnector(spark, small_dir), store, None)
