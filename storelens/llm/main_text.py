@@ -4,6 +4,12 @@ A page becomes a row of text blocks. What a block's surroundings, length and
 links say for and against it are its costs of being left out or kept. Blocks
 that stand next to each other or in one element pay for being parted. The
 cheapest labelling of all blocks is a minimum cut, found by maximum flow.
+
+What speaks against an element mustn't cost a page its whole text where that
+element is a wrapper around the page, such as a form or a "content-sidebar-wrap".
+So the body and the main part are not judged by their names or by what they
+stand in. Forms, and articles within such an element, are pardoned where they
+hold more text than the page has outside.
 """
 
 from __future__ import annotations
@@ -24,6 +30,8 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*(?:>|\Z)|</?[a-z][^>]*(?:>|\Z)", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _HIDDEN = re.compile(r"\shidden\b|display\s*:\s*none", re.I)
+# A page has one element of this role or id, whatever else the element is called.
+_MAIN = re.compile(r"(?<![\w-])(?:id|role)\s*=\s*[\"']?(?:content|main|main-content)(?![\w-])", re.I)
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
 _CONTAINERS = frozenset("article aside blockquote body center details dialog div dl fieldset figure footer form header "
@@ -47,14 +55,20 @@ class Block:
     element: int
     keep: int
     drop: int
+    wrapped: bool = False
 
 
 @dataclass
 class _Open:
+    """An open element; ``wrapped`` if what speaks against its text may be a wrapper around the page."""
+
     tag: str
     number: int
     keep: int = 0
     drop: int = 0
+    wrapped: bool = False
+    hidden: bool = False
+    in_article: bool = False
 
 
 @dataclass
@@ -70,18 +84,28 @@ class _Page:
             inside = self.open[-1]
             keep = inside.keep + min(MOST_FOR_LENGTH, len(text) // 10)
             drop = inside.drop + AGAINST_ANY + min(AGAINST_LINKS, AGAINST_LINKS * self.link_chars // len(text))
-            self.blocks.append(Block(text, inside.number, keep, drop))
+            self.blocks.append(Block(text, inside.number, keep, drop, inside.wrapped))
         self.parts, self.link_chars = [], 0
 
 
 def _opened(tag: str, attributes: str, inside: _Open, number: int) -> _Open:
     """What an element says about its text, on top of what its surroundings say."""
-    new = _Open(tag, number, inside.keep, inside.drop)
+    new = _Open(tag, number, inside.keep, inside.drop, inside.wrapped, inside.hidden, inside.in_article)
+    if tag == "body":
+        return new
     names = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())} if attributes else set()
-    if tag in _AGAINST or names & _NAMES_AGAINST or tag == "header" and not inside.keep or _HIDDEN.search(attributes):
+    if inside.hidden or _HIDDEN.search(attributes):
+        new.drop, new.wrapped, new.hidden = AGAINST, False, True
+    elif tag == "main" or tag not in _AGAINST and _MAIN.search(attributes):
+        new.keep, new.drop, new.wrapped, new.in_article = FOR, 0, False, True
+    elif tag in _AGAINST or names & _NAMES_AGAINST or tag == "header" and not inside.keep:
+        new.wrapped = tag == "form" and not names & _NAMES_AGAINST and (inside.wrapped or not inside.drop)
         new.drop = AGAINST
     elif tag in _FOR or names & _NAMES_FOR:
         new.keep = FOR
+        if tag == "article":
+            new.wrapped = inside.wrapped or inside.drop > 0 and not inside.in_article
+            new.in_article = True
     return new
 
 
@@ -110,6 +134,10 @@ def page_blocks(html: str) -> list[Block]:
                     pass
     page.parts.append(html[at:])
     page.end_block()
+    wrapped = [b for b in page.blocks if b.wrapped]
+    if sum(len(b.text) for b in wrapped) > sum(len(b.text) for b in page.blocks if b.drop < AGAINST):
+        for block in wrapped:
+            block.drop -= AGAINST
     return page.blocks
 
 

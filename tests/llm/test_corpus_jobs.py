@@ -153,6 +153,24 @@ def test_main_text_leaves_out_the_rest():
     assert main_text.main_text(None) == main_text.main_text("") == main_text.main_text("<p") == ""
 
 
+@pytest.mark.parametrize("before,after", [
+    ('<body class="has-sidebar">', ""), ('<body><div id="content-sidebar-wrap">', "</div>"), ('<body><form action="/">', "</form>")])
+@pytest.mark.parametrize("part", ["<article>{}</article>", "<main>{}</main>", '<div id="content">{}</div>'])
+def test_main_text_survives_a_wrapper_around_the_page(before, after, part):
+    text = "The bridge was closed for repairs in spring and opened again before the first snow fell."
+    page = (before + '<nav><a href="x">Home</a></nav>' + part.format(f"<p>{text}</p><div class='comments'>Nice post, I read it twice!</div>")
+            + '<div class="sidebar">Other things that happened this week, all in one place.</div>' + after + "<footer>About us</footer></body>")
+    assert main_text.main_text(page) == text
+
+
+def test_main_text_of_a_form_page_without_named_parts():
+    text = "The bridge was closed for repairs in spring and opened again before the first snow fell."
+    assert main_text.main_text(f"<body><form><table><tr><td><p>{text}</table></form>") == text
+    assert main_text.main_text(f"<body><p>{text}</p><p>{text}</p><form>{text}</form>") == f"{text}\n{text}"
+    assert main_text.main_text(f"<body><p>{text}</p><p>{text}</p><aside><article>{text}</article></aside>") == f"{text}\n{text}"
+    assert main_text.main_text(f"<body><div hidden><main>{text}</main></div>") == ""
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     pick = random.Random(3)
     for _ in range(200):
