@@ -141,6 +141,9 @@ class ItemIndex:
         total = np.bincount(place, weights=self.bound[entry])
         both = total + np.append(np.where(np.diff(key) == 1, total[1:], 0.0), 0.0)
         found = np.unique(key[both >= 1 - 1e-9] % (chunks[-1] + 1))
+        # An item may begin in a chunk of widely shared words only, which has no key, and reach its bound in the next.
+        late = np.unique(key[total >= 1 - 1e-9] % (chunks[-1] + 1))
+        found = np.union1d(found, late[~np.isin(late, chunks)] - 1)
         text = np.searchsorted(chunks, found, side="right") - 1
         low = w.first[text] + (found - chunks[text]) * step
         return list(zip(text.tolist(), low.tolist(), np.minimum(low + 2 * step, w.first[text + 1]).tolist()))

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from storelens.llm import (
@@ -127,6 +128,15 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark, docs, none, rows):
     assert decontamination.contained_items(docs, items.limit(0)).count() == decontamination.contained_items(none, items).count() == 0
 
 
+def test_leaks_are_found_wherever_they_stand():
+    names = [f"{a}{b}" for a in "bcdfghklmn" for b in ("aro", "elu", "ino", "opa")]
+    items = [f"Question: what is the {n}?\nIt is {n}x {n}y {n}z" for n in names]
+    index = decontamination.ItemIndex(list(range(len(items))), items)
+    texts = [" ".join(["filler"] * n + [items[7]] + ["filler"] * 90) for n in range(200)]
+    found = {(text, item) for text, item, *_ in index.matches(pa.array(["other words", *texts]))}
+    assert found == {(n + 1, 7) for n in range(200)}
+
+
 def test_longest_url_rule_decides(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/en/1"), ("block", "example.org", "/es/")]
     urls = {"http://A.Example.org/en/12?x=/es/": ("example.org/en/1", "block"), "https://example.org/en/2": ("org/", "allow"),
