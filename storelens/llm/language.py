@@ -26,7 +26,7 @@ SLOT_BITS, HASHES = 20, 3
 MAX_LANGUAGES = 64
 # The most frequent n-grams of each language enter its filter.
 GRAMS_PER_LANGUAGE = 20_000
-# Bound of the labelled documents that the filters learn from.
+# Bound of the labelled documents that each language's filter learns from.
 TRAIN_DOCS = 20_000
 UNKNOWN = "und"
 
@@ -92,11 +92,15 @@ class LanguageFilters:
 
 
 def learn_filters(docs: DataFrame, train_docs: int = TRAIN_DOCS) -> LanguageFilters:
-    """Filters from ``(text, lang)``; of more than ``train_docs`` labelled rows, a share chosen by text hash is read."""
+    """Filters from ``(text, lang)``.
+
+    Of a language with more than ``train_docs`` labelled rows, a share chosen
+    by text hash is read; rarer languages are learned from all their rows.
+    """
     rows = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", F.col("lang").cast("string"))
-    share = min(1.0, train_docs / max(1, rows.count()))
-    if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    for language, n in rows.groupBy("lang").count().where(F.col("count") > train_docs).collect():
+        chosen = F.pmod(F.xxhash64("text"), F.lit(n)) < train_docs
+        rows = rows.where((F.col("lang") != language) | chosen)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -228,3 +228,14 @@ def test_language_of_held_out_texts(spark, none):
     odd = spark.createDataFrame([(1, None, None), (2, "12 %", "en"), (3, "", "en")], docs.schema)
     assert {r.lang_pred for r in language.identify_language(odd, filters).collect()} == {language.UNKNOWN}
     assert language.keep_identified(none, language.learn_filters(none)).count() == 0
+
+
+def test_rare_languages_are_learned_from_all_their_rows(spark):
+    pick = random.Random(4)
+    text = lambda letters: " ".join("".join(pick.choices(letters, k=6)) for _ in range(60))
+    rows = [(text("abcde"), "en") for _ in range(900)] + [(text("vwxyz"), "fr") for _ in range(12)]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    whole = language.learn_filters(docs.where("lang = 'fr'"))
+    bounded = language.learn_filters(docs, train_docs=12)
+    assert bounded.languages == ["en", "fr"]
+    assert ((bounded.table >> 1 & 1) == whole.table).all()
