@@ -3,11 +3,10 @@
 The join is exact. Documents with equal sets count as one. All shingles have
 one order, in which those that many documents share come last. Two similar
 sets must share a shingle among the first quarter of each set: the prefix.
-Frequent shingles make prefixes costly, so a document's prefix is lengthened
-by one shingle for each frequent one in it, and two documents must then share
-that many more. As the frequent ones can't be all that they share, only the
-others are matched. Two long sets must share more of their prefixes than two
-short ones, which rules out most pairs that only have a passage in common.
+A prefix's length depends on the size of its set alone, and frequent shingles
+enter it only where the others don't fill it. How many prefix shingles two sets
+must share follows from their sizes, which rules out many pairs that only have
+a passage in common.
 
 A bucket holds the sets with one prefix shingle. Each set is first compared
 with one set, the bucket head that it shares most buckets with, which gathers
