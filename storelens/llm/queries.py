@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import (
-    decontamination, language, main_text, near_duplicates, packing, repeated_passages, repetition, sharding, token_files,
-    url_rules,
+    decontamination, filter_audit, fingerprints, language, main_text, near_duplicates, packing, repeated_passages, repetition,
+    sharding, token_files, url_rules,
 )
 from storelens.llm.staging import table
 
@@ -89,3 +89,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return main_text.extract_main_text(table(spark, folder, "pages"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose SimHash fingerprints are nearly equal, directly or through others."""
+    return fingerprints.fingerprint_groups(table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five quality filters removes, for every language and every order of the filters."""
+    return filter_audit.audit(filter_audit.failure_counts(table(spark, folder, "documents"), table(spark, folder, "labels")))
