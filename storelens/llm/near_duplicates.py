@@ -2,16 +2,18 @@
 
 The join is exact. Documents with equal sets count as one. All shingles have
 one order, in which those that many documents share come last. Two similar
-sets must share a shingle among the first quarter of each set: the prefix.
-A prefix's length depends on the size of its set alone, and frequent shingles
-enter it only where the others don't fill it. How many prefix shingles two sets
-must share follows from their sizes, which rules out many pairs that only have
-a passage in common.
-
-A bucket holds the sets with one prefix shingle. Each set is first compared
-with one set, the bucket head that it shares most buckets with, which gathers
-large groups of near copies without forming their pairs. What is left are pairs between different groups. Those are counted per
-group before any pair is formed, and all that can be similar are compared.
+sets must share a shingle among the first quarter of each set: the prefix. If
+both prefixes are lengthened by some shingles, they must share as many more.
+Each set's prefix gets the length that promises the least work, estimated from
+how many sets its shingles lead to: longer ones read more but leave fewer
+candidates. Sizes and a sketch of 512 bits rule out further pairs before any
+text is compared: the bits in which two sketches differ are at most the
+shingles that only one of the sets has.
+
+A bucket holds the sets with one prefix shingle. Large groups of near copies
+are gathered without forming their pairs: in each of a few rounds, every group
+found so far is compared with a few other sets, those heads of its buckets
+that look most alike. What is left are pairs of sets in different groups.
 """
 
 from __future__ import annotations
@@ -24,16 +26,22 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.links import components
-from storelens.llm.staging import stage, with_ids
+from storelens.llm.staging import join_facts, stage, with_ids
 from storelens.llm.words import find_words, mix, pieces, windows
 
 SHINGLE = 5
 PERCENT = 75
-# A shingle counts as frequent from so many documents of one batch on; the most frequent are kept.
-FREQUENT_IN_BATCH = 6
+# A shingle counts as frequent from so many documents of one run on; the most frequent are kept.
+FREQUENT_IN_RUN = 6
+SHINGLES_IN_RUN = 2_000_000
 MAX_FREQUENT = 300_000
-# Ratio of sizes up to which the sets of a group are counted together.
-SIZE_BAND = 1.05
+# Most shingles that two prefixes can be asked to share beyond what sizes demand.
+LEVELS = 4
+# Work of counting one candidate further, in buckets read.
+CANDIDATE_COST = 5
+SKETCH = 8  # words of 64 bits
+# Sets that every group is compared with in each round.
+TRIES = [1, 16, 16]
 # Texts compared with one text in one place; more partners are spread over several.
 PARTNERS = 1000
 
@@ -66,34 +74,51 @@ def _per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np
             yield batch.column("doc_id").slice(at, len(texts)), *shingle_sets(texts)
 
 
+def _sketches(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Per set and sketch bit, whether an odd number of its shingles fall on the bit."""
+    bits = np.zeros(len(n) * SKETCH, dtype=np.uint64)
+    at = keys >> np.uint64(64 - 6 - SKETCH.bit_length() + 1)
+    np.bitwise_xor.at(bits, np.repeat(np.arange(len(n)) * SKETCH, n) + (at >> np.uint64(6)).astype(np.int64), np.uint64(1) << (at & np.uint64(63)))
+    return bits.view(np.int64).reshape(-1, SKETCH)
+
+
 def _overview(docs: DataFrame) -> DataFrame:
-    """Per document its set's size and 128-bit key; and frequent shingles, with counts, where ``doc_id`` is null."""
-    names = ["doc_id", "n", "key", "key2"]
+    """Per document its set's size, 128-bit key and sketch; and frequent shingles, with counts, where ``doc_id`` is null."""
+    names = ["doc_id", "n", "key", "key2", *(f"s{i}" for i in range(SKETCH))]
+
+    def frequent(seen: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.concatenate(seen or [np.zeros(0, dtype=np.uint64)])
+        seen.clear()
+        keys.sort()
+        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
+        keys, times = keys[first], np.diff(first, append=len(keys))
+        often = times >= FREQUENT_IN_RUN
+        none = pa.nulls(int(often.sum()), pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [none, pa.array(times[often], pa.int64()), pa.array(keys[often].view(np.int64)), *[none] * (1 + SKETCH)], names)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen = []
-            for ids, keys, n in _per_batch([batch]):
-                ends = np.concatenate([[0], np.cumsum(n)])
-                sums = [np.diff(np.concatenate([[np.uint64(0)], np.cumsum(k)])[ends]) for k in (mix(keys), mix(~keys))]
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(n, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums)], names)
-                seen.append(keys)
-            keys = np.concatenate(seen or [np.zeros(0, dtype=np.uint64)])
-            del seen
-            keys.sort()
-            first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[:len(keys)])
-            keys, times = keys[first], np.diff(first, append=len(keys))
-            often = times >= FREQUENT_IN_BATCH
+        seen, held = [], 0
+        for ids, keys, n in _per_batch(batches):
+            ends = np.concatenate([[0], np.cumsum(n)])
+            sums = [np.diff(np.concatenate([[np.uint64(0)], np.cumsum(k)])[ends]) for k in (mix(keys), mix(~keys))]
             yield pa.RecordBatch.from_arrays(
-                [pa.nulls(int(often.sum()), pa.int64()), pa.array(times[often], pa.int64()),
-                 pa.array(keys[often].view(np.int64)), pa.array(np.zeros(int(often.sum()), dtype=np.int64))], names)
+                [ids, pa.array(n, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums), *map(pa.array, _sketches(keys, n).T)], names)
+            seen.append(keys)
+            held += len(keys)
+            if held > SHINGLES_IN_RUN:
+                yield frequent(seen)
+                held = 0
+        yield frequent(seen)
 
-    return stage(docs.mapInArrow(look, "doc_id long, n long, key long, key2 long"), "shingle-overview")
+    return stage(docs.mapInArrow(look, ", ".join(f"{name} long" for name in names)), "shingle-overview")
 
 
 def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``(shingle, id, n)`` for the prefix of every set."""
+    """``(shingle, id, n, level)`` for the longest prefix of every set.
+
+    ``level`` is 1 in the shortest prefix and counts the shingles after it.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,27 +130,90 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 late = often[np.minimum(np.searchsorted(often, keys), len(often) - 1)] == keys
             order = np.lexsort((late, text))  # stable: ascending within the frequent and within the others
             first = np.cumsum(n) - n
-            keep = order[np.arange(len(keys)) - first[text] < (n - -(-PERCENT * n // 100) + 1)[text]]
+            level = np.maximum(1, np.arange(len(keys)) - first[text] - (n - -(-PERCENT * n // 100))[text] + 1)
+            near = level <= LEVELS
+            keep, text = order[near], text[near]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(keys[keep].view(np.int64)), ids.take(pa.array(text[keep])), pa.array(n[text[keep]], pa.int64())],
-                ["shingle", "id", "n"])
+                [pa.array(keys[keep].view(np.int64)), ids.take(pa.array(text)), pa.array(n[text], pa.int64()),
+                 pa.array(level[near], pa.int32())], ["shingle", "id", "n", "level"])
+
+    return docs.mapInArrow(cut, "shingle long, id long, n long, level int")
 
-    return docs.mapInArrow(cut, "shingle long, id long, n long")
 
+def _need(n: str, n2: str) -> Column:
+    """Shingles that two similar sets have in common, at least."""
+    return F.ceil((F.col(n) + F.col(n2)) * PERCENT / (100 + PERCENT) - 1e-6)
 
-def _enough(n: str, n2: str, shared: Column) -> Column:
-    """Whether two sets that share so many prefix shingles can be similar.
+
+def _enough(n: str, n2: str, shared: Column, level: Column) -> Column:
+    """Whether two sets that share so many shingles of their prefixes can be similar.
 
     What two sets share beyond the prefix that ends first is at most the rest
-    of that set, which is one less than ``PERCENT`` of it.
+    of that set: ``PERCENT`` of it, less the level of the prefixes.
     """
-    need = F.ceil((F.col(n) + F.col(n2)) * PERCENT / (100 + PERCENT) - 1e-6)
-    return shared >= need - (F.ceil(F.greatest(n, n2) * PERCENT / 100) - 1)
+    return shared >= _need(n, n2) - F.greatest(F.ceil(F.greatest(n, n2) * PERCENT / 100) - level, F.lit(0))
 
 
-def _near_sizes(low: str, high: str, low2: str, high2: str) -> Column:
+def _near_sizes(n: str, n2: str) -> Column:
     """Whether sets of such sizes can be similar: the smaller has at least ``PERCENT`` of the larger one's size."""
-    return (F.col(high) * 100 >= F.col(low2) * PERCENT) & (F.col(high2) * 100 >= F.col(low) * PERCENT)
+    return F.least(n, n2) * 100 >= F.greatest(n, n2) * PERCENT
+
+
+def _levels(buckets: DataFrame) -> DataFrame:
+    """``id, wanted``: the prefix level of each set that costs least.
+
+    A level's prefix leads to as many sets as its buckets hold. At most one in
+    ``level`` of these can be met ``level`` times and has to be looked at further.
+    """
+    reads = [F.sum(F.when(F.col("level") <= level, F.col("met") - 1).otherwise(0)) for level in range(1, LEVELS + 1)]
+    costs = [F.struct((read * (1 + CANDIDATE_COST / level)).alias("cost"), F.lit(level).alias("level"))
+             for level, read in enumerate(reads, 1)]
+    return buckets.groupBy("id").agg(F.array_min(F.array(*costs)).alias("best")).select("id", F.col("best.level").alias("wanted"))
+
+
+def _differ(other: str) -> Column:
+    """Sketch bits in which a set differs from another."""
+    return sum((F.bit_count(F.col(f"s{i}").bitwiseXOR(F.col(f"{other}s{i}"))) for i in range(SKETCH)), F.lit(0))
+
+
+def _alike_by_sketch(other: str) -> Column:
+    """Whether two sets can be similar, by their sizes and sketches."""
+    n = f"{other}n"
+    return _near_sizes("n", n) & (_differ(other) <= F.col("n") + F.col(n) - 2 * _need("n", n))
+
+
+def _open_buckets(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows with the ``group`` that links make, without buckets of one group only."""
+    rows = (rows.drop("group").join(components(links).toDF("id", "group"), "id", "left")
+            .withColumn("group", F.coalesce("group", "id")))
+    rows = stage(rows, "grouped-prefixes")
+    mixed = rows.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return rows.join(mixed.select("shingle"), "shingle", "left_semi")
+
+
+def _first_tries(rows: DataFrame, turn: int) -> DataFrame:
+    """``a, b``: for every group up to ``TRIES`` bucket heads of other groups that look most like its sets.
+
+    A bucket has two heads, of different groups. Of a large group, each bucket and turn picks other sets.
+    """
+    one = F.struct("group", F.xxhash64("id", "shingle", F.lit(turn)).alias("pick"), "id", "n", *(f"s{i}" for i in range(SKETCH)))
+    heads = rows.groupBy("shingle").agg(F.min(one).alias("low"), F.max(one).alias("high")).where("low.group < high.group")
+    tries = rows.join(heads.select("shingle", F.explode(F.array("low", "high")).alias("head")), "shingle")
+    tries = tries.where((F.col("group") != F.col("head.group")) & _alike_by_sketch("head."))
+    best = F.min(F.struct(_differ("head.").alias("differ"), F.col("id").alias("a"), F.col("head.id").alias("b"))).alias("best")
+    return tries.groupBy("group", F.pmod(F.xxhash64("head.id"), F.lit(TRIES[turn]))).agg(best).select("best.a", "best.b")
+
+
+def _open_pairs(rows: DataFrame) -> DataFrame:
+    """``a, b``: sets of different groups that share enough of their prefixes."""
+    right = rows.select(*(F.col(c).alias(c if c == "shingle" else f"other_{c}") for c in rows.columns))
+    level = F.greatest("wanted", "other_wanted")
+    met = rows.join(right, "shingle").where(
+        (F.col("id") > F.col("other_id")) & (F.col("group") != F.col("other_group"))
+        & (F.greatest("level", "other_level") <= level) & _alike_by_sketch("other_"))
+    met = met.groupBy("id", "other_id").agg(
+        F.count("*").alias("shared"), *(F.first(c).alias(c) for c in ("n", "other_n", "wanted", "other_wanted")))
+    return met.where(_enough("n", "other_n", F.col("shared"), level)).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -175,15 +263,8 @@ def _alike(x: np.ndarray, y: np.ndarray) -> bool:
     return 100 * same >= PERCENT * (len(both) - same)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every document of ``(doc_id, text)``.
-
-    ``component_id`` is the least id that a chain of similar documents leads
-    to, the document itself included. Null texts and texts without words have
-    no shingles and stay alone. Rows without an id are left out; rows that
-    repeat an id are judged each, and should be made distinct before.
-    """
-    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+def _grouped(docs: DataFrame) -> DataFrame:
+    """``doc_id, n, component_id`` for ``(doc_id, text)`` with an id of its own in every row."""
     overview = _overview(docs)
     often = overview.where("doc_id is null").groupBy("key").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "key").limit(MAX_FREQUENT)
     frequent = np.sort(often.toPandas()["key"].to_numpy(dtype=np.int64).view(np.uint64))
@@ -191,56 +272,57 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # One document stands for all with its set.
     each = overview.where("doc_id is not null")
     full = each.where("n > 0")
-    first = full.groupBy("key", "key2", "n").agg(F.min("doc_id").alias("id"), F.count("*").alias("docs"))
+    sketch = [f"s{i}" for i in range(SKETCH)]
+    first = full.groupBy("key", "key2", "n").agg(
+        F.min("doc_id").alias("id"), F.count("*").alias("rows"), *(F.first(s).alias(s) for s in sketch))
     first = stage(first, "distinct-sets")
-    copies = (full.join(first.where("docs > 1").drop("docs"), ["key", "key2", "n"])
+    facts = first.where("rows > 1").select(F.struct("key", "key2", "n").alias("set"), "id", "rows")
+    copies = (join_facts(full.select(F.struct("key", "key2", "n").alias("set"), "doc_id"), facts, "set")
               .where("doc_id <> id").select(F.col("doc_id").alias("a"), F.col("id").alias("b")))
     copies = stage(copies, "equal-sets")
     docs = with_ids(docs, copies.select("a"), inside=False)
 
-    shared = Window.partitionBy("shingle")
-    buckets = (_prefixes(docs, frequent).withColumn("least", F.min(F.struct("id", "n")).over(shared))
-               .withColumn("most", F.max("id").over(shared)).where("least.id < most").drop("most"))
+    buckets = _prefixes(docs, frequent).withColumn("met", F.count("*").over(Window.partitionBy("shingle"))).where("met > 1")
     buckets = stage(buckets, "shared-prefixes")
+    rows = (buckets.drop("met").withColumn("group", F.col("id")).join(_levels(buckets), "id").join(first.select("id", *sketch), "id"))
+    rows = stage(rows, "sketched-prefixes")
+    links = _similar(_first_tries(rows, 0), docs)
+    for turn in range(1, len(TRIES)):
+        rows = _open_buckets(rows, links)
+        links = links.union(_similar(_first_tries(rows, turn), docs))
+    more = _similar(_open_pairs(_open_buckets(rows, links)), docs)
 
-    tries = buckets.where("id <> least.id").groupBy("id", "n", "least").count()
-    tries = tries.select("id", F.col("least.id").alias("b"), "count", "n", F.col("least.n").alias("n2"))
-    best = (tries.where(_near_sizes("n", "n", "n2", "n2") & _enough("n", "n2", F.col("count"))).groupBy(F.col("id").alias("a"))
-            .agg(F.max_by("b", F.struct("count", -F.col("b"))).alias("b")))
-    links = _similar(best, docs)
-
-    # Pairs within a group are settled; all others that share enough of their prefixes are compared.
-    # Sets of one group and nearly one size are counted together.
-    band = F.floor(F.log("n") / F.log(F.lit(SIZE_BAND)))
-    grouped = (buckets.select("shingle", "id", "n").join(components(links), "id", "left")
-               .select("shingle", "id", "n", F.struct(F.coalesce("component_id", "id").alias("of"), band.alias("band")).alias("group")))
-    grouped = stage(grouped, "grouped-prefixes")
-    own = grouped.groupBy("shingle", "group").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    meet = own.join(own.toDF("shingle", "group2", "low2", "high2"), "shingle").where("`group`.of < group2.of")
-    meet = (meet.where(_near_sizes("low", "high", "low2", "high2")).groupBy("group", "group2")
-            .agg(F.count("*").alias("count"), *(F.min(c).alias(c) for c in ("low", "low2")), *(F.max(c).alias(c) for c in ("high", "high2"))))
-    # Rounding can ask for one more shingle of the outer sizes than of those between.
-    between = F.expr("int(low < high or low2 < high2)")
-    meet = (meet.withColumn("n", F.least("low", "low2")).withColumn("n2", F.greatest("high", "high2"))
-            .where(_enough("n", "n2", F.col("count") + between)))
-    meet = stage(meet.select("group", "group2"), "open-groups")
-    members = grouped.groupBy("id", "n", "group").agg(F.collect_list("shingle").alias("prefix"))
-    left, right = members.toDF("a", "n", "group", "prefix"), members.toDF("b", "n2", "group2", "prefix2")
-    rest = (meet.join(left, "group").join(right, "group2")
-            .where(_near_sizes("n", "n", "n2", "n2"))
-            .where(_enough("n", "n2", F.size(F.array_intersect("prefix", "prefix2")))))
-    more = _similar(rest, docs)
-
-    groups = components(links.union(more).union(copies))
-    return (each.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-            .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
+    groups = components(links.union(more)).toDF("id", "near")
+    sets = first.join(groups, "id", "left").select(F.struct("key", "key2", "n").alias("set"), F.coalesce("near", "id").alias("component_id"), "rows")
+    named = join_facts(full.select(F.struct("key", "key2", "n").alias("set"), "doc_id"), stage(sets, "set-groups"), "set")
+    alone = each.where("n = 0").select("doc_id", "n", F.col("doc_id").alias("component_id"))
+    return named.select("doc_id", "set.n", "component_id").union(alone)
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents, stored once with a number of their own in ``row``, as ids can be missing or repeated."""
+    return stage(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered-documents")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every row of ``(doc_id, text)``.
+
+    ``component_id`` is the least id that a chain of similar documents leads
+    to, the document itself included. Null texts and texts without words have
+    no shingles and stay alone. Rows that repeat an id are judged each. Rows
+    without an id are judged, too; a group has no id if all its rows lack one.
+    """
+    rows = _numbered(docs.select(F.col("doc_id").cast("long"), "text"))
+    found = _grouped(rows.select(F.col("row").alias("doc_id"), "doc.text")).withColumnRenamed("doc_id", "row")
+    found = stage(found.join(rows.select("row", "doc.doc_id"), "row"), "near-duplicates")
+    names = found.groupBy("component_id").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))
+    return join_facts(found, stage(names, "group-names"), "component_id").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.col("least").alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, the one with the least id; of repeated ids one row."""
-    docs = docs.where(F.col("doc_id").isNotNull())
-    found = stage(near_duplicates(docs), "near-duplicates")
-    gone = stage(found.where("doc_id <> component_id").select("doc_id").distinct(), "near-copies")
-    repeated = stage(found.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    kept = with_ids(docs, gone, inside=False)
-    return with_ids(kept, repeated, inside=False).union(with_ids(kept, repeated).dropDuplicates(["doc_id"]))
+    """One document of each group of near duplicates; documents without words all stay."""
+    rows = _numbered(docs)
+    found = _grouped(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    gone = stage(found.where("doc_id <> component_id").select("doc_id"), "near-copies")
+    return rows.join(gone.toDF("row"), "row", "left_anti").select("doc.*")

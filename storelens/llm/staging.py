@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.session import fresh_location
 
 
-# Ids that every task may hold to look others up; longer lists are joined.
-MAX_LOCAL_IDS = 2_000_000
-
-
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as a Parquet table under ``spark.checkpoint.dir`` and continue from it.
 
@@ -31,22 +25,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def with_ids(docs: DataFrame, ids: DataFrame, inside: bool = True) -> DataFrame:
-    """The documents whose id is (or is not) in ``ids``; long lists are joined, short ones looked up."""
-    ids = ids.toDF("doc_id")
-    if ids.count() > MAX_LOCAL_IDS:
-        return docs.join(ids, "doc_id", "left_semi" if inside else "left_anti").select(*docs.columns)
-    local = np.sort(ids.toPandas()["doc_id"].to_numpy(dtype=np.int64))
-    if not len(local):
-        return docs.where(F.lit(not inside))
-    shared = docs.sparkSession.sparkContext.broadcast(local)
-
-    @F.pandas_udf("boolean")
-    def known(column: pd.Series) -> pd.Series:
-        values = column.to_numpy(dtype=np.int64)
-        at = np.minimum(np.searchsorted(shared.value, values), len(shared.value) - 1)
-        return pd.Series((shared.value[at] == values) == inside)
-
-    return docs.where(known("doc_id"))
+    """The documents whose id is (or is not) in ``ids``."""
+    return docs.join(ids.toDF("doc_id"), "doc_id", "left_semi" if inside else "left_anti").select(*docs.columns)
 
 
 # A key with more than this share of all rows is common; there are at most 1,000 of them.
