@@ -16,6 +16,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from storelens.sources.store import TableStore, is_store
+
 DEFAULT_TZ = "Europe/Helsinki"
 LOCAL_FORMAT = "%Y-%m-%d %H:%M:%S"
 
@@ -128,7 +130,9 @@ class ShopTables:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet table ``<folder>/<name>.parquet``."""
+    """One table of a data folder (``<folder>/<name>.parquet``) or of a store's root, as it is now."""
+    if is_store(spark, folder):
+        return TableStore(spark, folder, folder).read(name)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 

@@ -63,27 +63,29 @@ def text_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return customers.unionByName(catalogue)
 
 
-def _upsert(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def _upsert(spark: SparkSession, folder: str, table: str, root: str | None) -> DataFrame:
     rules = upsert.TABLES[table]
-    store = TableStore(spark, folder)
+    store = TableStore(spark, folder, root)
     batch = read_table(spark, folder, rules.pages)
     write_side_output(spark, f"quarantine-{rules.stored}", upsert.quarantine(batch, rules))
-    return store.commit(rules.stored, upsert.merge(store.read(rules.stored), batch, rules), rules.columns)
+    merged = store.commit(rules.stored, upsert.merge(store.read(rules.stored), batch, rules), rules.columns)
+    store.save()
+    return merged
 
 
-def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_customers(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stored customers after merging all customer pages; the latest valid delivery of a key wins."""
-    return _upsert(spark, folder, "customer")
+    return _upsert(spark, folder, "customer", root)
 
 
-def upsert_products(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_products(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stored products (id, shop_id, title, url) after merging all catalogue pages."""
-    return _upsert(spark, folder, "product")
+    return _upsert(spark, folder, "product", root)
 
 
-def upsert_purchases(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_purchases(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Stored purchase lines after merging all purchase pages, prices narrowed to cents."""
-    return _upsert(spark, folder, "purchase_item")
+    return _upsert(spark, folder, "purchase_item", root)
 
 
 def constraint_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,17 +103,26 @@ def stored_key_violations(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def sync_shop(spark: SparkSession, folder: str, shop_id: int = DEFAULT_SHOP) -> DataFrame:
-    """Synchronise one shop from its connector pages; counts per table."""
-    store = TableStore(spark, folder)
+def sync_shop(spark: SparkSession, folder: str, shop_id: int = DEFAULT_SHOP, root: str | None = None) -> DataFrame:
+    """Synchronise one shop from its connector pages; counts per table.
+
+    With ``root``, the merged tables are kept in that store for later jobs.
+    """
+    store = TableStore(spark, folder, root)
     counts = syncing.sync(syncing.PageConnector(spark, folder), store, shop_id)
+    store.save()
     return counts.drop("shop_id")
 
 
-def sync_all_shops(spark: SparkSession, folder: str) -> DataFrame:
-    """Synchronise every shop in one job; counts per shop and table."""
-    store = TableStore(spark, folder)
-    return syncing.sync(syncing.PageConnector(spark, folder), store, None)
+def sync_all_shops(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Synchronise every shop in one job; counts per shop and table.
+
+    With ``root``, the merged tables are kept in that store for later jobs.
+    """
+    store = TableStore(spark, folder, root)
+    counts = syncing.sync(syncing.PageConnector(spark, folder), store, None)
+    store.save()
+    return counts
 
 
 def paged_sync_replay(spark: SparkSession, folder: str, shop_id: int = DEFAULT_SHOP) -> DataFrame:

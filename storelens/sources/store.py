@@ -1,69 +1,120 @@
-"""A folder of stored tables whose every change is written as a new version.
-
-Merged tables are never written over the files they were read from: each
-commit writes a complete new version under the shared work folder (the
-session's ``spark.checkpoint.dir``), partitioned by ``shop_id`` so that one
-shop's jobs read only its own files, and the store then points at it. Reading
-a committed version back also cuts the lineage of the merge that produced it.
+"""Stored tables whose every change is written as a new version that later jobs read.
+
+A store lives in a folder of its own, ``root``, in shared storage. It starts
+from the tables of a data folder, which it never changes. Merged rows are
+written beside what they were read from, partitioned by ``shop_id`` so that one
+shop's jobs read only its own files. A small file then names where each table
+is now: a folder for the whole table and, for shops changed since, one folder
+each. A job on one shop thus writes only that shop's rows.
+
+Pass ``root`` as the data folder of any later job, and it reads these tables.
+The pointer file is replaced in one step once all of a job's tables are
+written, so other jobs see all of its changes or none.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.session import fresh_location
 
-
 # Columns each stored table is sorted on within a written file, after the shop.
 CLUSTER_BY = {"purchase_item": ("purchase_timestamp",)}
+POINTERS = "_current"
 
 
-@dataclass
-class TableStore:
-    """Current location of each stored table; ``commit`` moves a table to a new version."""
+class StoreConflict(RuntimeError):
+    """Another job changed the store since this one read it."""
 
-    spark: SparkSession
-    folder: str
-    locations: dict[str, str] = field(default_factory=dict)
-    schemas: dict[str, StructType] = field(default_factory=dict)
 
-    def location(self, name: str) -> str:
-        return self.locations.get(name, f"{self.folder.rstrip('/')}/{name}.parquet")
+def _pointers(spark: SparkSession, root: str):
+    """File system, folder and greatest number of a store's pointer files; 0 where there are none."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{POINTERS}")
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return files, folder, 0
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    return files, folder, max((int(name) for name in names if name.isdigit()), default=0)
 
-    def read(self, name: str) -> DataFrame:
-        # A committed version is read with the schema it was written with, which also covers an
-        # empty version (a write of no rows leaves no data files to take a schema from).
-        reader = self.spark.read
-        if name in self.schemas:
-            reader = reader.schema(self.schemas[name])
-        return reader.parquet(self.location(name))
 
-    def commit(self, name: str, df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-        """Write ``df`` as the new version of ``name`` and return it read back, in column order.
+class TableStore:
+    """Current place of each stored table; ``commit`` moves a table or some shops of it, ``save`` tells later jobs."""
+
+    def __init__(self, spark: SparkSession, folder: str, root: str | None = None):
+        self.spark, self.source = spark, folder.rstrip("/")
+        self.root = (root or fresh_location(spark, "shop-store")).rstrip("/")
+        self.tables: dict[str, dict] = {}
+        _, pointers, self.version = _pointers(spark, self.root)
+        if self.version:
+            current = json.loads(spark.read.text(f"{pointers}/{self.version}", wholetext=True).first()[0])
+            self.source, self.tables = current["source"], current["tables"]
+
+    def read(self, name: str) -> DataFrame:
+        """The table as it is now."""
+        now = self.tables.get(name)
+        if now is None:
+            return self.spark.read.parquet(f"{self.source}/{name}.parquet")
+        # The written schema also covers a version without rows, which has no files to take one from.
+        schema = StructType.fromJson(now["schema"])
+        columns = schema.fieldNames()
+        whole = self.spark.read.parquet(now["whole"]) if now["given"] else self.spark.read.schema(schema).parquet(now["whole"])
+        whole = whole.select(*columns)
+        if now["shops"]:
+            changed = [int(shop) for shop in now["shops"]]
+            whole = whole.where(F.col("shop_id").isNull() | ~F.col("shop_id").isin(changed))
+            for path in now["shops"].values():
+                whole = whole.unionByName(self.spark.read.schema(schema).parquet(path).select(*columns))
+        return whole
+
+    def commit(self, name: str, df: DataFrame, columns: list[str] | None = None, shop_id: int | None = None) -> DataFrame:
+        """Write ``df`` as the new version of ``name``, or of one shop's rows in it, and return it read back.
 
         Purchase lines are sorted by time inside each file, so the Parquet
         row-group statistics let a period filter skip most of a shop's files.
         """
-        columns = columns or df.columns
-        path = fresh_location(self.spark, name)
-        out = df.select(*columns)
-        if "shop_id" in columns:
+        out = df.select(*(columns or df.columns))
+        path = f"{self.root}/{name}/{uuid.uuid4().hex}"
+        schema, by_shop = out.schema, "shop_id" in out.columns
+        if by_shop:
             # Group each shop's rows into few files; adaptive execution splits a shop too large
             # for one task and merges small ones, so a hot shop never lands in a single task.
             out = out.hint("rebalance", "shop_id")
-        order = [c for c in ("shop_id", *CLUSTER_BY.get(name, ())) if c in columns]
+        order = [c for c in ("shop_id", *CLUSTER_BY.get(name, ())) if c in out.columns]
         if len(order) > 1:
             out = out.sortWithinPartitions(*order)
         writer = out.write.mode("errorifexists")
-        if "shop_id" in columns:
-            writer = writer.partitionBy("shop_id")
-        writer.parquet(path)
-        self.locations[name] = path
-        self.schemas[name] = out.schema
-        return self.read(name).select(*columns)
+        (writer.partitionBy("shop_id") if by_shop else writer).parquet(path)
+        if shop_id is None:
+            self.tables[name] = {"whole": path, "given": False, "shops": {}, "schema": schema.jsonValue()}
+        else:
+            before = self.tables.get(name) or {"whole": f"{self.source}/{name}.parquet", "given": True, "shops": {}}
+            shops = before["shops"] | {str(shop_id): path}
+            self.tables[name] = before | {"shops": shops, "schema": schema.jsonValue()}
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+    def save(self) -> None:
+        """Let later jobs read what was committed."""
+        jvm = self.spark.sparkContext._jvm
+        files, folder, _ = _pointers(self.spark, self.root)
+        draft = jvm.org.apache.hadoop.fs.Path(folder, f"draft-{uuid.uuid4().hex}")
+        out = files.create(draft, False)
+        out.write(bytearray(json.dumps({"source": self.source, "tables": self.tables}).encode()))
+        out.close()
+        following = jvm.org.apache.hadoop.fs.Path(folder, str(self.version + 1))
+        if files.exists(following) or not files.rename(draft, following):
+            raise StoreConflict(f"{self.root} was changed by another job")
+        self.version += 1
+
+
+def is_store(spark: SparkSession, folder: str) -> bool:
+    """Whether the folder is a store's root."""
+    return _pointers(spark, folder)[2] > 0
 
 
 def write_side_output(spark: SparkSession, purpose: str, df: DataFrame) -> str:
