@@ -44,12 +44,21 @@ def sales_lines(tables: ShopTables, period: Period) -> DataFrame:
     Columns: shop_id, id, order_id, customer_id, product_id, quantity, price,
     purchase_timestamp, line_value. Zero and negative quantities stay.
     """
-    lines = in_period(tables.items, period)
+    return known_lines(in_period(tables.items, period), tables)
+
+
+def known_lines(lines: DataFrame, tables: ShopTables) -> DataFrame:
+    """The lines with a stored customer and product, plus ``line_value``."""
     lines = lines.join(customer_keys(tables.customers), ["shop_id", "customer_id"], "left_semi")
     lines = lines.join(product_keys(tables.products), ["shop_id", "product_id"], "left_semi")
     return with_line_value(lines).select(*SALES_COLUMNS)
 
 
+def dated_sales(tables: ShopTables) -> DataFrame:
+    """Sales of the whole history; lines without a time drop out."""
+    return known_lines(tables.items.where(F.col("purchase_timestamp").isNotNull()), tables)
+
+
 def orphan_lines(tables: ShopTables, period: Period) -> DataFrame:
     """Period lines that the sales view drops, with the reason.
 

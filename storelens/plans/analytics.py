@@ -14,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.model import Period, read_shop_tables, read_table
+from storelens.model import DEFAULT_TZ, Period, read_shop_tables, read_table
+from storelens.operators import approx, backtest, baskets, customers, forecast, kpis, monthly, products, sales, summaries
+from storelens.session import materialize
 from storelens.sources.store import write_side_output
-from storelens.operators import approx, customers, forecast, kpis, products, sales, summaries
 
 DEFAULT_SHOP = 1
 DEFAULT_PERIOD = Period()
@@ -229,3 +230,32 @@ def monthly_new_customers(spark: SparkSession, folder: str, tz: str = DEFAULT_PE
     return summaries.monthly_new_customers(
         read_table(spark, folder, "purchase_item"), shops, first_month, last_month, tz
     )
+
+
+def forecast_backtest(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """How far the 60-day forecasts made at each month end would have missed, for every shop."""
+    sold = sales.dated_sales(read_shop_tables(spark, folder))
+    return backtest.forecast_backtest(materialize(forecast.daily_revenue(sold, tz)))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Every pair of products that share an order, with its lift, over each shop's whole history."""
+    tables = read_shop_tables(spark, folder)
+    return baskets.bought_together(sales.known_lines(tables.items, tables))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """How many customers of each first-purchase month buy in later months, and for how much."""
+    tables = read_shop_tables(spark, folder)
+    return monthly.cohort_retention(sales.dated_sales(tables), tables.items, tz)
+
+
+def product_revenue_concentration(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """The share of each shop's monthly revenue that its top products take."""
+    return monthly.revenue_concentration(sales.dated_sales(read_shop_tables(spark, folder)), tz)
+
+
+def rfm_segments_by_month(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ) -> DataFrame:
+    """RFM classes of every shop's customers for each month with sales."""
+    tables = read_shop_tables(spark, folder)
+    return monthly.rfm_by_month(sales.dated_sales(tables), tables.items, tz)

@@ -86,8 +86,8 @@ def mock_shop_sync(spark: SparkSession, folder: str, shop_id: int = DEFAULT_SHOP
     ]
     counts = []
     for label, name, batch, columns in batches:
-        merged = store.commit(name, upsert.replace_rows(store.read(name), batch, columns), columns)
+        merged = store.commit(name, upsert.replace_rows(store.read(name).where(F.col("shop_id") == shop_id), batch, columns), columns, shop_id)
         loaded = batch.agg(F.count(F.lit(1)).alias("loaded"))
-        after = merged.where(F.col("shop_id") == shop_id).agg(F.count(F.lit(1)).alias("rows_after"))
+        after = merged.agg(F.count(F.lit(1)).alias("rows_after"))
         counts.append(loaded.crossJoin(after).select(F.lit(label).alias("table"), "loaded", "rows_after"))
     return counts[0].unionByName(counts[1]).unionByName(counts[2])

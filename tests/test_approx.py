@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+from storelens.operators.approx import spend_quantiles
 from storelens.plans import analytics
 from tests.compare import spark_rows
 
@@ -56,9 +57,24 @@ def test_spend_quantiles_hit_their_ranks(spark, mid_dir):
         assert customers == len(values)
         for q, target in ((q33, 0.33), (q67, 0.67)):
             assert min(values) <= q <= max(values)
-            if len(values) >= 100:
-                below = sum(1 for v in values if v < q) / len(values)
-                assert abs(below - target) <= 0.01, (shop_id, target, below)
+            _assert_rank(values, q, target)
+
+
+def _assert_rank(values, q, target):
+    assert sum(v < q for v in values) / len(values) <= target + 0.01, (target, q)
+    assert sum(v <= q for v in values) / len(values) >= target - 0.01, (target, q)
+
+
+def test_spend_quantiles_of_small_shops_and_ties(spark):
+    shops = {n: [float(10 * i) for i in range(n)] for n in range(1, 6)}
+    shops[6] = [float(i) for i in range(400)] + [400.0] * 200 + [float(i) for i in range(401, 801)]
+    shops[7] = [5.0] * 50
+    rows = [(shop, spend) for shop, values in shops.items() for spend in values] + [(8, None), (1, None)]
+    found = spend_quantiles(spark.createDataFrame(rows, "shop_id long, spend double")).collect()
+    assert {r.shop_id: r.customers for r in found} == {shop: len(values) for shop, values in shops.items()}
+    for r in found:
+        _assert_rank(shops[r.shop_id], r.q33, 0.33)
+        _assert_rank(shops[r.shop_id], r.q67, 0.67)
 
 
 def test_approx_rfm_differs_only_near_cuts(spark, mid_dir):
