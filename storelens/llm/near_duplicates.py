@@ -43,7 +43,7 @@ SKETCH = 8  # words of 64 bits
 # Sets that every group is compared with in each round.
 TRIES = [1, 16]
 # Texts compared with one text in one place; more partners are spread over several.
-PARTNERS = 1000
+PARTNERS = 100
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
