@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructType
 
+from storelens.llm.staging import folded, unfolded
 from storelens.llm.words import pieces, text_bytes
 
 GRAM = 4
 SLOT_BITS, HASHES = 20, 3
-MAX_LANGUAGES = 64
+MAX_BITS = 64
 # The most frequent n-grams of each language enter its filter.
 GRAMS_PER_LANGUAGE = 20_000
 # Bound of the labelled documents that each language's filter learns from.
@@ -57,7 +58,7 @@ def _slots(found: np.ndarray) -> Iterator[np.ndarray]:
 
 @dataclass
 class LanguageFilters:
-    """Bit ``i`` of a table slot belongs to ``languages[i]``."""
+    """Bit ``i`` of a table slot belongs to ``languages[i]``; more than 64 languages take further tables."""
 
     languages: list[str]
     table: np.ndarray
@@ -65,13 +66,12 @@ class LanguageFilters:
     @classmethod
     def build(cls, by_language: dict[str, np.ndarray]) -> "LanguageFilters":
         languages = sorted(by_language)
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"{len(languages)} languages; a slot has bits for {MAX_LANGUAGES}")
-        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= max(1, len(languages)))
-        table = np.zeros(1 << SLOT_BITS, dtype=kind)
+        bits = min(len(languages), MAX_BITS)
+        kind = next(t for t in (np.uint8, np.uint16, np.uint32, np.uint64) if np.iinfo(t).bits >= bits)
+        table = np.zeros((max(1, -(-len(languages) // MAX_BITS)), 1 << SLOT_BITS), dtype=kind)
         for i, language in enumerate(languages):
             for slot in _slots(by_language[language]):
-                table[slot] |= kind(1 << i)
+                table[i // MAX_BITS, slot] |= kind(1 << i % MAX_BITS)
         return cls(languages, table)
 
     def shares(self, texts: pa.Array) -> np.ndarray:
@@ -79,13 +79,14 @@ class LanguageFilters:
         found, starts = grams(texts)
         mask = None
         for slot in _slots(found):
-            mask = self.table[slot] if mask is None else mask & self.table[slot]
+            here = self.table[:, slot]
+            mask = here if mask is None else mask & here
         count = np.diff(starts)
         out = np.zeros((len(texts), len(self.languages)))
         for i in range(len(self.languages)):
-            bit = self.table.dtype.type(1 << i)
-            total = np.concatenate([[0], np.cumsum((mask & bit) != 0)])
-            false = np.mean((self.table & bit) != 0) ** HASHES
+            row, bit = i // MAX_BITS, self.table.dtype.type(1 << i % MAX_BITS)
+            total = np.concatenate([[0], np.cumsum((mask[row] & bit) != 0)])
+            false = np.mean((self.table[row] & bit) != 0) ** HASHES
             share = np.diff(total[starts]) / np.maximum(count, 1)
             out[:, i] = np.clip((share - false) / max(1 - false, 1e-9), 0, 1)
         return out
@@ -148,5 +149,5 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.5) -> DataFrame:
     """Documents in one of the learned languages, with the columns of ``docs``."""
-    judged = identify_language(docs, filters)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select(*docs.columns)
+    judged = identify_language(folded(docs, "text"), filters)
+    return unfolded(judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)), docs.columns, "text")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
+from storelens.llm.staging import folded, unfolded
 from storelens.llm.words import Words, find_words, pieces, windows
 
 WINDOW = 13
@@ -186,7 +187,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     greatest, and rows with equal ids don't cut each other. Columns of
     ``docs`` named like the two counts are replaced.
     """
-    docs = docs.drop("n_words", "n_removed")
+    columns = [c for c in docs.columns if c not in ("n_words", "n_removed")]
+    cut = _without_repeats(folded(docs.select(*columns), "doc_id", "text"))
+    return unfolded(cut, [*columns, "n_words", "n_removed"], "doc_id", "text", "n_words", "n_removed")
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """:func:`remove_repeats` for columns without clashing names."""
     names = docs.columns
     blocks, shards = _deal_blocks(docs)
     schema = StructType(list(docs.schema.fields)).add("n_words", LongType()).add("n_removed", LongType())

@@ -29,6 +29,17 @@ def with_ids(docs: DataFrame, ids: DataFrame, inside: bool = True) -> DataFrame:
     return docs.join(ids.toDF("doc_id"), "doc_id", "left_semi" if inside else "left_anti").select(*docs.columns)
 
 
+def folded(docs: DataFrame, *used: str) -> DataFrame:
+    """The ``used`` columns, with all others in one column ``others``, where names of new columns can't clash."""
+    rest = [F.col(c) for c in docs.columns if c not in used]
+    return docs.select(*used, *([F.struct(*rest).alias("others")] if rest else []))
+
+
+def unfolded(docs: DataFrame, columns: list[str], *used: str) -> DataFrame:
+    """Undo :func:`folded`: the original ``columns`` in their order."""
+    return docs.select(*(F.col(c) if c in used else F.col("others")[c].alias(c) for c in columns))
+
+
 # A key with more than this share of all rows is common; there are at most 1,000 of them.
 COMMON = 1000
 

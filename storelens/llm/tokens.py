@@ -59,7 +59,9 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        # Texts that spell out an added token are encoded whole, as its string can't be cut into pieces.
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = "|".join([_OTHER_SPACE, *added])
         self.drops_space = drops_space
         self._clear()
 
@@ -116,7 +118,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has."""
-        odd = np.asarray(pc.fill_null(pc.match_substring_regex(texts, _OTHER_SPACE), False))
+        odd = np.asarray(pc.fill_null(pc.match_substring_regex(texts, self.whole), False))
         if odd.any():
             return self._encode_some_whole(texts, odd)
         buffer, offsets = text_bytes(texts)

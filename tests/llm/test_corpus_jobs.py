@@ -50,11 +50,14 @@ def none(spark):
 
 
 @pytest.mark.parametrize("name,drops_space", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_token_files_hold_the_tokenizers_ids(docs, none, rows, name, drops_space):
+def test_token_files_hold_the_tokenizers_ids(spark, docs, none, rows, name, drops_space):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     whole = Tokenizer.from_file(path)
+    added = [token.content for token in whole.get_added_tokens_decoder().values()]
+    rows = [*rows, (9000, "a " + " b".join(added) + " end", "en", None, None)]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
     files = token_files.write_token_files(docs, path, 1, drops_space)
     got, start = {r.doc_id: r for r in token_files.read_token_files(files).collect()}, 0
     for doc_id, text, *_ in rows:
@@ -239,3 +242,12 @@ def test_rare_languages_are_learned_from_all_their_rows(spark):
     bounded = language.learn_filters(docs, train_docs=12)
     assert bounded.languages == ["en", "fr"]
     assert ((bounded.table >> 1 & 1) == whole.table).all()
+
+
+def test_more_languages_than_bits_in_a_slot():
+    """Made-up languages, each with words of its own letters."""
+    pick = random.Random(4)
+    words = {f"l{i:03}": ["".join(pick.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(30)] for i in range(70)}
+    filters = language.LanguageFilters.build({k: np.unique(language.grams(pa.array([" ".join(v)]))[0]) for k, v in words.items()})
+    shares = filters.shares(pa.array([" ".join(v[:12]) for v in words.values()]))
+    assert [filters.languages[i] for i in shares.argmax(axis=1)] == sorted(words)
