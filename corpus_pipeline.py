@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm import decontamination, language, near_duplicates, packing, repeated_passages
 from storelens.llm.queries import BYTE_TOKENIZER, tokenizer_file
-from storelens.llm.staging import stage, table, with_ids
+from storelens.llm.staging import folded, stage, table, unfolded, with_ids
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,10 +28,11 @@ def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without passages that an earlier document has; documents that held nothing else go."""
-    cut = repeated_passages.remove_repeats(docs).where("n_removed = 0 or n_removed < n_words")
+    cut = repeated_passages.remove_repeats(folded(docs, "doc_id", "text")).where("n_removed = 0 or n_removed < n_words")
+    cut = unfolded(cut, docs.columns, "doc_id", "text")
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*docs.columns)
+    return cut
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
