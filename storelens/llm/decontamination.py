@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.staging import stage
 from storelens.llm.tokens import gather
 from storelens.llm.words import Words, find_words, pieces, windows
 
@@ -39,6 +40,7 @@ MIN_PASSAGE = 128
 # Items that share one bound when passages are ruled out.
 BOUND_ITEMS = 4
 # Items of one index, which every executor holds; more items are searched in several rounds.
+# What their words weigh comes from all items, so the rounds don't change a result.
 MAX_INDEX_ITEMS = 50_000
 SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
@@ -81,36 +83,61 @@ class Postings:
     most: float
 
 
+@dataclass
+class ItemCounts:
+    """What BM25 has to know of all items: their number, words in all and in the longest, and how many have each word."""
+
+    items: int
+    total_words: int
+    most_words: int
+    words: np.ndarray  # ascending
+    having: np.ndarray
+
+
+def count_items(texts: list[str | None]) -> ItemCounts:
+    """The counts of items that are all at hand."""
+    w, hashes = plain_words(pa.array([t or "" for t in texts], pa.string()))
+    length = w.counts()
+    item = np.repeat(np.arange(len(length), dtype=np.uint64), length)
+    words, having = np.unique(np.unique(np.stack([hashes, item]), axis=1)[0], return_counts=True) if len(hashes) else (hashes, hashes)
+    return ItemCounts(len(texts), int(length.sum()), int(length.max(initial=0)), words, having)
+
+
 class ItemIndex:
-    """BM25 index of test items; an item's answer is its last line, or its last sentence."""
+    """BM25 index of test items; an item's answer is its last line, or its last sentence.
+
+    ``counts`` tells of all items where these are only some of them.
+    """
 
-    def __init__(self, item_ids: list[int], texts: list[str | None]) -> None:
+    def __init__(self, item_ids: list[int], texts: list[str | None], counts: ItemCounts | None = None) -> None:
+        counts = counts or count_items(texts)
         self.item_ids = item_ids
         w, hashes = plain_words(pa.array([t or "" for t in texts], pa.string()))
         per_item = [hashes[a:b] for a, b in zip(w.first[:-1], w.first[1:])]
-        self.passage = max([MIN_PASSAGE, *(2 * len(h) for h in per_item)])
+        self.passage = max(MIN_PASSAGE, 2 * counts.most_words)
         self.parts = [self._split(t or "") for t in texts]
         length = w.counts()
-        mean = max(1.0, float(length.mean())) if len(length) else 1.0
+        mean = max(1.0, counts.total_words / max(1, counts.items))
         item = np.repeat(np.arange(len(per_item)), length)
         pairs, times = np.unique(np.stack([hashes, item.astype(np.uint64)]), axis=1, return_counts=True) if len(hashes) else (np.zeros((2, 0), np.uint64), np.zeros(0))
         word, item = pairs[0], pairs[1].astype(np.int64)
         self.words, first, df = np.unique(word, return_index=True, return_counts=True)
-        idf = np.log(1 + (len(per_item) - df + 0.5) / (df + 0.5))
+        having = counts.having[np.searchsorted(counts.words, self.words)]
+        idf = np.log(1 + (counts.items - having + 0.5) / (having + 0.5))
         weight = np.repeat(idf, df) * times * (K1 + 1) / (times + K1 * (1 - B + B * length[item] / mean))
         full = np.bincount(item, weights=weight, minlength=len(per_item))
         weight = weight / np.maximum(MIN_SCORE * full[item], 1e-12)
         self.postings = [self._posting(item[a:a + n], weight[a:a + n]) for a, n in zip(first, df)]
-        self._bound_blocks(np.repeat(np.arange(len(df)), df), item, weight, df)
+        self._bound_blocks(np.repeat(np.arange(len(df)), df), item, weight, having > max(1, SHARED * counts.items))
 
-    def _bound_blocks(self, word: np.ndarray, item: np.ndarray, weight: np.ndarray, df: np.ndarray) -> None:
+    def _bound_blocks(self, word: np.ndarray, item: np.ndarray, weight: np.ndarray, widely: np.ndarray) -> None:
         """For each word, the blocks of items that have it, with a bound of its part in what they need.
 
         If an item's widely shared words alone can't lift it over the
         threshold, a passage needs the remainder from its other words. Taking
         the shared words off both sides leaves nothing for most words of a text.
         """
-        shared = df[word] > max(1, SHARED * len(self.parts))
+        shared = widely[word]
         given = np.bincount(item, weights=weight * shared, minlength=len(self.parts))
         narrow = given[item] < MAX_GIVEN
         need = np.where(narrow, np.where(shared, 0.0, weight / np.where(narrow, 1 - given[item], 1.0)), weight)
@@ -119,7 +146,7 @@ class ItemIndex:
         bound = np.zeros(len(key))
         np.maximum.at(bound, place, need[need > 0])
         self.bound, self.bound_block = bound, key % self.n_blocks
-        self.bound_first = np.searchsorted(key, np.arange(len(df) + 1) * self.n_blocks)
+        self.bound_first = np.searchsorted(key, np.arange(len(widely) + 1) * self.n_blocks)
 
     def _open_passages(self, w: Words, at: np.ndarray, known: np.ndarray, step: int) -> list[tuple[int, int, int]]:
         """``(text, first word, last word)`` of the passages that some block of items can't rule out."""
@@ -224,6 +251,40 @@ def _all_phrases(hashes: np.ndarray) -> np.ndarray:
     return np.concatenate([windows(hashes, bounds, n)[0] for n in range(1, PHRASE + 1)])
 
 
+def _words_by_round(items: DataFrame) -> DataFrame:
+    """``round, word, n`` for ``(round, text)``: each item's distinct words, and its length where ``word`` is null."""
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            w, hashes = plain_words(batch.column("text"))
+            length = w.counts()
+            pairs = np.stack([np.repeat(np.arange(len(length), dtype=np.uint64), length), hashes])
+            item, word = np.unique(pairs, axis=1) if len(hashes) else pairs
+            rounds = batch.column("round")
+            yield pa.RecordBatch.from_arrays(
+                [pa.concat_arrays([rounds, rounds.take(pa.array(item.astype(np.int64)))]),
+                 pa.concat_arrays([pa.nulls(len(length), pa.int64()), pa.array(word.view(np.int64))]),
+                 pa.array(np.concatenate([length, np.ones(len(word), dtype=np.int64)]), pa.int64())], ["round", "word", "n"])
+
+    return items.select("round", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(look, "round long, word long, n long")
+
+
+def _indexes(items: DataFrame) -> Iterator[ItemIndex]:
+    """One index after the other, each of a bounded number of items, with word weights from all of them."""
+    rounds = max(1, -(-items.count() // MAX_INDEX_ITEMS))
+    items = items.withColumn("round", F.pmod(F.xxhash64("item_id"), F.lit(rounds)))
+    seen = stage(_words_by_round(items), "item-words")
+    count, total, most = seen.where("word is null").agg(F.count("*"), F.sum("n"), F.max("n")).first()
+    words = seen.where("word is not null")
+    having = words.groupBy("word").agg(F.sum("n").alias("having"))
+    for k in range(rounds):
+        own = items.where(F.col("round") == k).orderBy("item_id", "text").collect()
+        known = having.join(words.where(F.col("round") == k), "word", "left_semi").toPandas()
+        word = known["word"].to_numpy(dtype=np.int64).view(np.uint64)
+        order = np.argsort(word)
+        counts = ItemCounts(count, total or 0, most or 0, word[order], known["having"].to_numpy(dtype=np.int64)[order])
+        yield ItemIndex([r["item_id"] for r in own], [r["text"] for r in own], counts)
+
+
 def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document and test item in it, with the best passage's figures (``SCHEMA``).
 
@@ -232,12 +293,9 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``score`` is the share of the item's score against itself. Repeated rows
     give repeated results.
     """
-    items = items.select(F.col("item_id").cast("long"), "text")
-    rounds = max(1, -(-items.count() // MAX_INDEX_ITEMS))
     found = None
-    for k in range(rounds):
-        own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(rounds)) == k).orderBy("item_id").collect()
-        index = docs.sparkSession.sparkContext.broadcast(ItemIndex([r[0] for r in own], [r[1] for r in own]))
+    for built in _indexes(items.select(F.col("item_id").cast("long"), "text")):
+        index = docs.sparkSession.sparkContext.broadcast(built)
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

@@ -4,6 +4,9 @@ The tree starts with all documents. Each node is split at the weighted median
 of its widest dimension, level by level, until a leaf holds the target bytes.
 Medians come from counts per key range that Spark sums over all rows; the
 driver sees at most ``BINS`` ranges per node.
+
+Equal texts stay together: all take their place from the first document with
+the text. Only a text whose copies weigh more than a cut may miss is parted.
 """
 
 from __future__ import annotations
@@ -14,14 +17,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.llm.staging import stage
+from storelens.llm.staging import join_facts, stage
 
 DIMENSIONS = ("source", "lang", "length")
 BINS = 1024
-# A key: 20 bits of position along the dimension, 22 of the text's hash, 21 of the document's.
-KEY_BITS, PLACE_BITS = 63, 20
-# A cut may miss its share of a shard's bytes by this much.
-TOLERANCE = 0.001
+# A key: 16 bits of position along the dimension, 24 of the text's hash, 23 of the document's.
+PLACE_BITS, TEXT_BITS, DOC_BITS = 16, 24, 23
+KEY_BITS = PLACE_BITS + TEXT_BITS + DOC_BITS
+# A cut may miss its share by this part of a shard's bytes, and by that much more to keep a text's copies together.
+TOLERANCE, FOR_COPIES = 0.001, 5
 ROWS_PER_RUN = 50_000
 
 
@@ -52,12 +56,21 @@ def _place(dimension: str) -> Column:
     return F.coalesce(F.crc32(value.cast("binary")) / float(1 << 32), F.lit(0.0))
 
 
-def _key(dimension: str) -> Column:
+def _key(place: str) -> Column:
     """Orders rows along a dimension; equal texts stay together within one position."""
-    place = F.least((_place(dimension) * (1 << PLACE_BITS)).cast("long"), F.lit((1 << PLACE_BITS) - 1))
-    text = F.shiftrightunsigned(F.xxhash64("text_crc32", "size"), 42)
-    doc = F.shiftrightunsigned(F.xxhash64("doc_id"), 43)
-    return F.shiftleft(place, 43) + F.shiftleft(text, 21) + doc
+    text = F.shiftrightunsigned("text_hash", 64 - TEXT_BITS)
+    doc = F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - DOC_BITS)
+    return F.shiftleft(place, TEXT_BITS + DOC_BITS) + F.shiftleft(text, DOC_BITS) + doc
+
+
+def _keyed(rows: DataFrame, dimensions: tuple[str, ...]) -> DataFrame:
+    """The rows with a key for each dimension; copies of a text take the position of its first document."""
+    most = (1 << PLACE_BITS) - 1
+    places = [F.least((_place(d) * (most + 1)).cast("long"), F.lit(most)).alias(d) for d in dimensions]
+    rows = stage(rows.select("doc_id", "size", "text_crc32", "text_hash", F.struct("doc_id", *places).alias("own")), "document-places")
+    texts = rows.groupBy("text_hash").agg(F.min("own").alias("first"), F.count("*").alias("rows"))
+    rows = join_facts(rows.drop("own"), stage(texts, "text-places"), "text_hash")
+    return stage(rows.select("doc_id", "size", "text_crc32", *(_key(f"first.{d}").alias(f"key_{d}") for d in dimensions)), "shard-keys")
 
 
 def _widest(rows: DataFrame, dimensions: tuple[str, ...]) -> dict[int, str]:
@@ -88,7 +101,8 @@ def _cuts(rows: DataFrame, key: Column, goals: dict[int, float], slack: dict[int
             else:
                 place, size = BINS, 0
             low[n] += place << shift
-            if size <= slack[n] or not shift:
+            # Ranges of DOC_BITS hold one text, or few.
+            if size <= slack[n] * (FOR_COPIES if shift == DOC_BITS else 1) or not shift:
                 # The nearer side of the last range.
                 cuts[n] = low[n] + ((1 << shift) if size and goals[n] - below[n] > size / 2 else 0)
     return cuts
@@ -100,16 +114,16 @@ def shard_documents(docs: DataFrame, shards: int | None = None, target_bytes: in
 
     A document's size is its text's UTF-8 bytes plus 8. Give the number of
     shards or their target bytes. Shards are near equal in bytes; alike
-    metadata and equal texts stay together where no cut falls between them.
+    metadata stays together where no cut falls between, and so do equal texts
+    unless their copies are too large a part of a shard.
     Slots number a shard's documents from 0 without gaps. Null metadata counts
     as a value of its own; repeated rows each get a slot.
     """
     known = [d for d in dimensions if d == "length" or d in docs.columns]
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     rows = docs.select("doc_id", *(d for d in known if d != "length"), (F.octet_length(text) + 8).cast("long").alias("size"),
-                       F.crc32(text).alias("text_crc32"))
-    rows = rows.select("doc_id", "size", "text_crc32", *(_key(d).alias(f"key_{d}") for d in known))
-    rows = stage(rows, "shard-keys")
+                       F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
+    rows = _keyed(rows, tuple(known))
     total = rows.agg(F.sum("size"), F.count("*")).first()
     size, count = total[0] or 0, total[1]
     shards = shards or max(1, math.ceil(size / (target_bytes or 1 << 30)))

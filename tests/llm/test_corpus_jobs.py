@@ -85,6 +85,19 @@ def test_shards_are_even_and_slots_gapless(spark, none):
     assert sharding.shard_documents(none, 7).count() == 0
 
 
+def test_copies_of_a_text_share_a_shard(spark):
+    """Copies differ in source and language; only a text that outweighs a shard is parted."""
+    rows = [(i, f"text {i % 2900} " + "w" * (i % 2900 % 300), str(i % 7), None if i % 3 else "en") for i in range(5000)]
+    rows += [(5000 + i, "the same everywhere " * 9, str(i % 5), "de") for i in range(2500)]
+    placed = sharding.shard_documents(spark.createDataFrame(rows, "doc_id long, text string, source string, lang string"), 7).collect()
+    text, sizes, shards = {r[0]: r[1] for r in rows}, [0] * 7, {}
+    for r in placed:
+        sizes[r.shard] += r["size"]
+        shards.setdefault(text[r.doc_id], set()).add(r.shard)
+    assert len(placed) == len(rows) and max(sizes) < 1.02 * min(sizes)
+    assert [t[:8] for t, own in shards.items() if len(own) > 1] == ["the same"]
+
+
 @pytest.mark.parametrize("block_bytes", [repeated_passages.BLOCK_BYTES, 2_000])
 def test_repeated_passages_are_cut_as_by_brute_force(docs, none, rows, monkeypatch, block_bytes):
     monkeypatch.setattr(repeated_passages, "BLOCK_BYTES", block_bytes)
@@ -140,6 +153,19 @@ def test_leaks_are_found_wherever_they_stand():
     assert found == {(n + 1, 7) for n in range(200)}
 
 
+def test_leaks_do_not_depend_on_how_items_are_split(spark, docs, rows, monkeypatch):
+    words = _words(rows[9][1])
+    items = [(i, " ".join(words[at:at + 30 + i]) + ".\n" + " ".join(words[at + 30 + i:at + 40 + i])) for i, at in enumerate(range(0, 2800, 200))]
+    items = spark.createDataFrame([*items, (50, None), (None, "no such words")], "item_id long, text string")
+    whole = sorted(decontamination.contained_items(docs, items).collect())
+    assert {r.item_id for r in whole} == set(range(14))
+    monkeypatch.setattr(decontamination, "MAX_INDEX_ITEMS", 4)
+    assert len(list(decontamination._indexes(items))) == 4
+    split = sorted(decontamination.contained_items(docs, items).collect())
+    assert [r[:2] for r in split] == [r[:2] for r in whole]
+    assert np.allclose([r[2:] for r in split], [r[2:] for r in whole])
+
+
 def test_longest_url_rule_decides(spark):
     rules = [("allow", "org", "/"), ("block", "example.org", "/en/1"), ("block", "example.org", "/es/")]
     urls = {"http://A.Example.org/en/12?x=/es/": ("example.org/en/1", "block"), "https://example.org/en/2": ("org/", "allow"),
@@ -184,6 +210,30 @@ def test_main_text_of_a_form_page_without_named_parts():
     assert main_text.main_text(f"<body><div hidden><main>{text}</main></div>") == ""
 
 
+LONG = "The bridge was closed for repairs in spring and opened again before the first snow fell, as the town had hoped."
+MENU = "<nav><a href='a'>Home</a><p><a href='b'>All news of the week</a></nav>"
+# Pages without a marked main part, and their text.
+UNMARKED = [
+    ("<p><a href='x'>Read more about it</a></p>".join([f"<p>{LONG}</p>"] * 3), "\n".join([LONG] * 3)),
+    ("<h1>Old bridge</h1><p>It rains.</p><p>We stay in.</p>", "Old bridge\nIt rains.\nWe stay in."),
+    ("<div><div><a href='a'>Home</a></div><div><a href='b'>News</a></div></div><div>" + LONG + "</div>", LONG),
+    ("<div class='ad'>Buy this long advert now, really do.</div>", ""),
+]
+
+
+@pytest.mark.parametrize("learned", [True, False])
+def test_main_text_of_pages_without_a_marked_part(spark, learned):
+    """The classifier learns from other pages; with none to learn from, it uses what it starts with."""
+    marked = [f"{MENU}<article><h1>Bridge {i}</h1><p>{LONG}</p><p>It rains.</p></article><footer>About us</footer>" for i in range(40)]
+    pages = [MENU + page for page, _ in UNMARKED] + (marked if learned else []) + [None, ""]
+    pages = spark.createDataFrame([(i, None, p) for i, p in enumerate(pages)], "page_id long, url string, html string")
+    assert (main_text.learn_weights(pages) == main_text.PRIOR) is not learned
+    got = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
+    assert [got[i] for i in range(len(UNMARKED))] == [text for _, text in UNMARKED]
+    assert len(got) == pages.count() and (not learned or got[10] == f"Bridge 6\n{LONG}\nIt rains.")
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     pick = random.Random(3)
     for _ in range(200):
