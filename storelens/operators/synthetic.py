@@ -37,6 +37,8 @@ DEFAULT_AS_OF = "2025-01-01 00:00:00"
 DEFAULT_SEED = 42
 MAX_LINES = 5
 MAX_QUANTITY = 3
+# Lines that one task makes, about.
+LINES_PER_TASK = 150_000
 # Catalogue ids per numbering chunk of the cumulative weights.
 CATALOGUE_CHUNK = 100_000
 
@@ -153,8 +155,9 @@ def purchase_lines(customers: DataFrame, catalogue: DataFrame, as_of: str | dt.d
     # The pick table is small (about two rows per product) and read three times: compute it once.
     table = materialize(pick_table(weight_intervals(catalogue)))
     weights = table.select("shop_id", "total_weight").distinct()
-    # Each customer turns into up to 85 lines, so customers are spread before the explode.
-    spread = customers.repartition("shop_id", "customer_id")
+    # Each customer turns into up to 85 lines, so customers are spread by the lines to come before the explode.
+    orders = activity_windows(customers, as_of, seed).agg(F.sum("orders")).first()[0] or 0
+    spread = customers.repartition(1 + orders * (1 + MAX_LINES) // 2 // LINES_PER_TASK, "shop_id", "customer_id")
     windows = activity_windows(spread, as_of, seed)
     key = _customer_key()
     orders = (
