@@ -6,9 +6,9 @@ sets must share a shingle among the first quarter of each set: the prefix. If
 both prefixes are lengthened by some shingles, they must share as many more.
 Each set's prefix gets the length that promises the least work, estimated from
 how many sets its shingles lead to: longer ones read more but leave fewer
-candidates. Sizes and a sketch of 512 bits rule out further pairs before any
-text is compared: the bits in which two sketches differ are at most the
-shingles that only one of the sets has.
+candidates. Sizes and a sketch of 512 bits rule out further pairs, and then a
+fine sketch that grows with the set, before any text is compared: the bits in
+which two sketches differ are at most the shingles that only one of the sets has.
 
 A bucket holds the sets with one prefix shingle. Large groups of near copies
 are gathered without forming their pairs: in each of a few rounds, every group
@@ -82,9 +82,19 @@ def _sketches(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
     return bits.view(np.int64).reshape(-1, SKETCH)
 
 
+def _fine_sketches(keys: np.ndarray, n: np.ndarray) -> pa.Array:
+    """A sketch of two to four bits a shingle for each set; its count of 64-bit words is a power of two."""
+    size = 1 << np.ceil(np.log2(np.maximum(n / 32, 1))).astype(np.int64)
+    ends = np.cumsum(size)
+    bits = np.zeros(size.sum(), dtype=np.uint64)
+    word = np.repeat(ends - size, n) + (keys & np.repeat(size - 1, n).astype(np.uint64)).astype(np.int64)
+    np.bitwise_xor.at(bits, word, np.uint64(1) << (keys >> np.uint64(58)))
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(bits.view(np.int64)))
+
+
 def _overview(docs: DataFrame) -> DataFrame:
-    """Per document its set's size, 128-bit key and sketch; and frequent shingles, with counts, where ``doc_id`` is null."""
-    names = ["doc_id", "n", "key", "key2", *(f"s{i}" for i in range(SKETCH))]
+    """Per document its set's size, 128-bit key and sketches; and frequent shingles, with counts, where ``doc_id`` is null."""
+    names = ["doc_id", "n", "key", "key2", *(f"s{i}" for i in range(SKETCH)), "fine"]
 
     def frequent(seen: list[np.ndarray]) -> pa.RecordBatch:
         keys = np.concatenate(seen or [np.zeros(0, dtype=np.uint64)])
@@ -95,7 +105,8 @@ def _overview(docs: DataFrame) -> DataFrame:
         often = times >= FREQUENT_IN_RUN
         none = pa.nulls(int(often.sum()), pa.int64())
         return pa.RecordBatch.from_arrays(
-            [none, pa.array(times[often], pa.int64()), pa.array(keys[often].view(np.int64)), *[none] * (1 + SKETCH)], names)
+            [none, pa.array(times[often], pa.int64()), pa.array(keys[often].view(np.int64)), *[none] * (1 + SKETCH),
+             pa.nulls(len(none), pa.list_(pa.int64()))], names)
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen, held = [], 0
@@ -103,7 +114,8 @@ def _overview(docs: DataFrame) -> DataFrame:
             ends = np.concatenate([[0], np.cumsum(n)])
             sums = [np.diff(np.concatenate([[np.uint64(0)], np.cumsum(k)])[ends]) for k in (mix(keys), mix(~keys))]
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(n, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums), *map(pa.array, _sketches(keys, n).T)], names)
+                [ids, pa.array(n, pa.int64()), *(pa.array(s.view(np.int64)) for s in sums), *map(pa.array, _sketches(keys, n).T),
+                 _fine_sketches(keys, n)], names)
             seen.append(keys)
             held += len(keys)
             if held > SHINGLES_IN_RUN:
@@ -111,7 +123,7 @@ def _overview(docs: DataFrame) -> DataFrame:
                 held = 0
         yield frequent(seen)
 
-    return stage(docs.mapInArrow(look, ", ".join(f"{name} long" for name in names)), "shingle-overview")
+    return stage(docs.mapInArrow(look, ", ".join(f"{name} long" for name in names[:-1]) + ", fine array<long>"), "shingle-overview")
 
 
 def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
@@ -182,6 +194,21 @@ def _alike_by_sketch(other: str) -> Column:
     return _near_sizes("n", n) & (_differ(other) <= F.col("n") + F.col(n) - 2 * _need("n", n))
 
 
+def _alike_by_fine_sketch(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those ``pairs(a, b)`` of sets of near sizes that can be similar by their fine sketches."""
+    def halved(x: Column, y: Column) -> Column:
+        """``x`` as short as ``y``: words of its second half fall on those of the first."""
+        half = F.size(y)
+        folded = F.zip_with(F.slice(x, 1, half), F.slice(x, half + 1, half), lambda p, q: p.bitwiseXOR(q))
+        return F.when(F.size(x) > half, folded).otherwise(x)
+
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("doc_id").alias(side), F.col("n").alias(f"n_{side}"), F.col("fine").alias(f"fine_{side}")), side)
+    a, b = F.col("fine_a"), F.col("fine_b")
+    differ = F.aggregate(F.zip_with(halved(a, b), halved(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda x, y: x + y)
+    return pairs.where(differ <= F.col("n_a") + F.col("n_b") - 2 * _need("n_a", "n_b")).select("a", "b")
+
+
 def _open_buckets(rows: DataFrame, links: DataFrame) -> DataFrame:
     """The rows with the ``group`` that links make, without buckets of one group only."""
     rows = (rows.drop("group").join(components(links).toDF("id", "group"), "id", "left")
@@ -216,7 +243,7 @@ def _open_pairs(rows: DataFrame) -> DataFrame:
     return met.where(_enough("n", "other_n", F.col("shared"), level)).select(F.col("id").alias("a"), F.col("other_id").alias("b"))
 
 
-def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _similar(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those ``pairs(a, b)`` whose whole sets are similar enough.
 
     Texts meet in one shuffle: that of each ``b`` comes first and is followed
@@ -241,7 +268,7 @@ def _similar(pairs: DataFrame, docs: DataFrame) -> DataFrame:
             kept = batch.filter(pa.array(keep))
             yield pa.RecordBatch.from_arrays([kept.column("doc_id"), kept.column("b")], ["a", "b"])
 
-    pairs = stage(pairs.select("a", "b"), "candidate-pairs")
+    pairs = stage(_alike_by_fine_sketch(pairs.select("a", "b"), sets), "candidate-pairs")
     parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
     first = parts.select(F.col("b").alias("doc_id"), "b", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"),
                          F.lit(True).alias("leads"))
@@ -286,11 +313,11 @@ def _grouped(docs: DataFrame) -> DataFrame:
     buckets = stage(buckets, "shared-prefixes")
     rows = (buckets.drop("met").withColumn("group", F.col("id")).join(_levels(buckets), "id").join(first.select("id", *sketch), "id"))
     rows = stage(rows, "sketched-prefixes")
-    links = _similar(_first_tries(rows, 0), docs)
+    links = _similar(_first_tries(rows, 0), docs, each)
     for turn in range(1, len(TRIES)):
         rows = _open_buckets(rows, links)
-        links = links.union(_similar(_first_tries(rows, turn), docs))
-    more = _similar(_open_pairs(_open_buckets(rows, links)), docs)
+        links = links.union(_similar(_first_tries(rows, turn), docs, each))
+    more = _similar(_open_pairs(_open_buckets(rows, links)), docs, each)
 
     groups = components(links.union(more)).toDF("id", "near")
     sets = first.join(groups, "id", "left").select(F.struct("key", "key2", "n").alias("set"), F.coalesce("near", "id").alias("component_id"), "rows")
