@@ -14,8 +14,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storelens.functions.timefns import local_day
 from storelens.model import DEFAULT_TZ, Period, read_shop_tables, read_table
-from storelens.operators import approx, backtest, baskets, customers, forecast, kpis, monthly, products, sales, summaries
+from storelens.operators import (
+    approx, backtest, baskets, customers, forecast, kpis, monthly, products, repurchase, sales, summaries,
+)
 from storelens.session import materialize
 from storelens.sources.store import write_side_output
 
@@ -259,3 +262,11 @@ def rfm_segments_by_month(spark: SparkSession, folder: str, tz: str = DEFAULT_TZ
     """RFM classes of every shop's customers for each month with sales."""
     tables = read_shop_tables(spark, folder)
     return monthly.rfm_by_month(sales.dated_sales(tables), tables.items, tz)
+
+
+def repeat_purchase_scores(spark: SparkSession, folder: str, day: dt.date = dt.date(2025, 1, 1), tz: str = DEFAULT_TZ) -> DataFrame:
+    """How likely each customer of every shop is to buy again within 60 days of ``day``."""
+    # Both years that are looked at, with a day to spare on either side.
+    period = Period(f"{day - dt.timedelta(days=repurchase.DAYS + 367)} 00:00:00", f"{day} 23:59:59", tz)
+    sold = sales.sales_lines(read_shop_tables(spark, folder), period).withColumn("date", local_day("purchase_timestamp", tz))
+    return repurchase.repurchase_scores(materialize(sold.select("shop_id", "customer_id", "order_id", "date", "line_value")), day)
