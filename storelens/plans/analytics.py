@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from storelens.functions.timefns import local_day
 from storelens.model import DEFAULT_TZ, Period, read_shop_tables, read_table
 from storelens.operators import (
-    approx, backtest, baskets, customers, forecast, kpis, monthly, products, repurchase, sales, summaries,
+    approx, backtest, baskets, customers, demand, forecast, kpis, monthly, products, repurchase, sales, summaries,
 )
 from storelens.session import materialize
 from storelens.sources.store import write_side_output
@@ -270,3 +270,9 @@ def repeat_purchase_scores(spark: SparkSession, folder: str, day: dt.date = dt.d
     period = Period(f"{day - dt.timedelta(days=repurchase.DAYS + 367)} 00:00:00", f"{day} 23:59:59", tz)
     sold = sales.sales_lines(read_shop_tables(spark, folder), period).withColumn("date", local_day("purchase_timestamp", tz))
     return repurchase.repurchase_scores(materialize(sold.select("shop_id", "customer_id", "order_id", "date", "line_value")), day)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str, day: dt.date = dt.date(2024, 11, 2), tz: str = DEFAULT_TZ) -> DataFrame:
+    """Units that each product of every shop will sell in the 60 days from ``day`` on, for restocking."""
+    sold = sales.dated_sales(read_shop_tables(spark, folder))
+    return demand.product_demand(sold.withColumn("date", local_day("purchase_timestamp", tz)), day)
