@@ -204,13 +204,18 @@ class UpsertStream:
         return daily_view(self.spark.read.parquet(path))
 
 
+def page_files(folder: str, table: str) -> str:
+    """The files of a page table: ``<table>.parquet``, one file or a folder of part files, and any ``<table>-*.parquet``."""
+    return f"{folder.rstrip('/')}/{table}*.parquet"
+
+
 def page_stream(spark: SparkSession, folder: str, table: str, schema: T.StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Rows of the page table ``<folder>/<table>.parquet`` (or a folder of such files) as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{table}*.parquet")
+    """Rows of the page table's files in ``folder`` as a stream."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(page_files(folder, table))
 
 
 def run_to_end(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
@@ -233,7 +238,7 @@ def upsert_stream(spark: SparkSession, pages_folder: str, table: str, initial: s
     rules = upsert.TABLES[table]
     root = root or fresh_location(spark, f"stream-{rules.stored}")
     target = UpsertStream(spark, rules, initial, root, daily_tz)
-    schema = spark.read.option("pathGlobFilter", f"{rules.pages}*.parquet").parquet(pages_folder).schema
+    schema = spark.read.parquet(page_files(pages_folder, rules.pages)).schema
     stream = page_stream(spark, pages_folder, rules.pages, schema, max_files_per_trigger)
     run_to_end(stream, target.process, f"{root}/_checkpoint")
     return target

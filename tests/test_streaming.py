@@ -36,6 +36,19 @@ def test_product_stream_equals_batch_upsert(spark, mid_dir, duck_mid):
                 sort_by=["shop_id", "id"])
 
 
+def _in_part_files(spark, source: str, *tables: str) -> str:
+    """Copy tables into a new folder, each as a folder of part files, as Spark writes them."""
+    folder = tempfile.mkdtemp(prefix="shop-")
+    for table in tables:
+        spark.read.parquet(os.path.join(source, f"{table}.parquet")).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+def test_customer_pages_in_part_files(spark, mid_dir, duck_mid):
+    folder = _in_part_files(spark, mid_dir, "shop_customer", "customer_page")
+    assert_same(streaming.stream_customer_upsert(spark, folder), duck_mid, upsert.UPSERT_CUSTOMERS_SQL, sort_by=["shop_id", "id"])
+
+
 def test_purchase_stream_in_many_batches_with_a_restart(spark, mid_dir, duck_mid):
     pages = _split_pages(mid_dir, "purchase_page", 4)
     initial = os.path.join(mid_dir, "purchase_item.parquet")
