@@ -59,6 +59,11 @@ def test_product_pages_in_part_files(spark, mid_dir, duck_mid):
     assert_same(streaming.stream_product_upsert(spark, folder), duck_mid, upsert.UPSERT_PRODUCTS_SQL, sort_by=["shop_id", "id"])
 
 
+def test_purchase_pages_in_part_files(spark, mid_dir, duck_mid):
+    folder = _in_part_files(spark, mid_dir, "purchase_item", "purchase_page")
+    assert_same(streaming.stream_purchase_upsert(spark, folder), duck_mid, upsert.UPSERT_PURCHASES_SQL, sort_by=["shop_id", "id"])
+
+
 def test_purchase_stream_in_many_batches_with_a_restart(spark, mid_dir, duck_mid):
     pages = _split_pages(mid_dir, "purchase_page", 4)
     initial = os.path.join(mid_dir, "purchase_item.parquet")
