@@ -85,6 +85,21 @@ def test_period_kpis_equal_those_of_each_period(spark, small_dir):
             assert got[r[0], p.start_instant.replace(tzinfo=None), p.end_instant.replace(tzinfo=None)] == pytest.approx(r[1:], nan_ok=True)
 
 
+def test_period_kpis_of_many_overlapping_periods(spark, small_dir):
+    """Periods that start and end anywhere among over a thousand bounds, beside a plain count for each."""
+    tables, first = read_shop_tables(spark, small_dir), dt.datetime(2022, 1, 1)
+    rows = [(1, first + dt.timedelta(hours=i * 37 % 26000), first + dt.timedelta(hours=i * 37 % 26000 + i * i % 9000)) for i in range(600)]
+    periods = spark.createDataFrame(rows, "shop_id long, period_start timestamp, period_end timestamp").distinct()
+    sold = F.broadcast(periods).join(sales.dated_sales(tables), "shop_id").where("purchase_timestamp between period_start and period_end")
+    want = sold.groupBy("period_start", "period_end").agg(
+        *(F.count_distinct(c) for c in ("customer_id", "product_id", "order_id")), F.sum("quantity"), F.sum("line_value").cast("double"))
+    want = {r[:2]: r[2:] for r in spark_rows(want)}
+    found = drift.period_kpis(tables, periods).select(
+        "period_start", "period_end", "active_customer_count", "sold_product_count", "period_order_count", "units", "revenue")
+    got = {r[:2]: r[2:] for r in spark_rows(found)}
+    assert len(got) == periods.count() and all(values == want.get(period, (0, 0, 0, 0, 0.0)) for period, values in got.items())
+
+
 def test_reports_made_now_agree_and_old_ones_are_flagged(spark, small_dir):
     from storelens.session import fresh_location
 
