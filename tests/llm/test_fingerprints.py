@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from storelens.llm import fingerprints
 
@@ -91,3 +92,9 @@ def test_one_code_word_lies_within_the_radius():
     values = np.random.default_rng(4).integers(0, 1 << 63, 500, dtype=np.uint64)
     _, at = fingerprints.anchors(values, 0)
     assert (at == np.arange(500)).all()
+
+
+def test_anchors_meet_in_shuffles(spark):
+    prints = spark.range(100).select(F.xxhash64("id").alias("print"))
+    plan = fingerprints.near_fingerprints(prints)._jdf.queryExecution().toString()
+    assert re.search(r"SortMergeJoin \[anchor#\d+L\], \[anchor#\d+L\], Inner", plan), plan
