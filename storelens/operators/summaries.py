@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storelens.functions.timefns import local_wall_time
 from storelens.model import Period, ShopTables
 from storelens.operators.kpis import KPI_COLUMNS
-from storelens.operators.sales import customer_keys, in_period, product_keys, with_line_value
+from storelens.operators.sales import sales_lines
 from storelens.session import materialize
 
 
@@ -114,15 +114,12 @@ def monthly_kpis(tables: ShopTables, shops: DataFrame, first_month: dt.date, las
         (_month_after(last_month) - dt.timedelta(days=1)).strftime("%Y-%m-%d 23:59:59"),
         tz,
     )
-    lines = in_period(tables.items, whole)
-    lines = lines.join(customer_keys(tables.customers), ["shop_id", "customer_id"], "left_semi")
-    lines = lines.join(product_keys(tables.products), ["shop_id", "product_id"], "left_semi")
+    lines = sales_lines(tables, whole)
     wall = local_wall_time("purchase_timestamp", tz)
     month = F.trunc(F.to_date(wall), "MONTH")
     month_end = F.add_months(month, 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
     monthly = (
-        with_line_value(lines)
-        .withColumn("month", month)
+        lines.withColumn("month", month)
         .where(wall <= month_end)
         .groupBy("shop_id", "month")
         .agg(
