@@ -6,21 +6,22 @@ later delivery of a key replaces the stored row whole (nulls included), a new
 key is inserted, nothing is deleted. Rows the database would refuse are kept
 out of the merge and listed with the rule they break.
 
-Merging is two shuffles on the key and no window: the latest valid row per
-key is a ``max`` over a struct that starts with ``(page, position)``, a
-partial (map-side) aggregate that also collapses a hot key before it moves,
-and the stored rows without a newer version come from a left-anti join on the
-same key, so both sides share one hash partitioning.
+The latest valid row per key is a ``max`` over a struct that starts with
+``(page, position)``, a partial (map-side) aggregate that also collapses a hot
+key before it moves. Stored rows are moved once: they are laid out together
+with the new ones in ranges of the key, where each new row replaces the stored
+ones beside it. A range holds one shop or a few, as the stored table is written.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.model import CUSTOMER_COLUMNS, PRODUCT_COLUMNS, PURCHASE_COLUMNS
+from storelens.session import tasks_for
 
 KEY = ["shop_id", "id"]
 ORDER = ["page", "position"]
@@ -97,10 +98,16 @@ def stored_unique(target: DataFrame, rules: TableRules) -> DataFrame:
 
 
 def merge(target: DataFrame, batch: DataFrame, rules: TableRules) -> DataFrame:
-    """The stored table after upserting ``batch``: one row per key, newest version wins."""
-    newest = latest_valid(batch, rules).select(*rules.columns)
-    kept = stored_unique(target, rules).join(newest.select(*KEY), KEY, "left_anti")
-    return kept.unionByName(newest).select(*rules.columns)
+    """The stored table after upserting ``batch``: one row per key, newest version wins.
+
+    The rows come in ranges of the key, so that few tasks hold rows of the same shop.
+    """
+    newest = latest_valid(batch, rules).select(*rules.columns).withColumn("_new", F.lit(True))
+    rows = stored_unique(target, rules).withColumn("_new", F.lit(False)).unionByName(newest)
+    # A missing shop or id equals no other, so such a stored row is never replaced.
+    replaced = F.max("_new").over(Window.partitionBy(*KEY)) & F.col("shop_id").isNotNull() & F.col("id").isNotNull()
+    return (rows.repartitionByRange(tasks_for(target), *KEY).withColumn("_replaced", replaced)
+            .where(F.col("_new") | ~F.col("_replaced")).select(*rules.columns))
 
 
 def violations(batch: DataFrame, rules: TableRules) -> DataFrame:

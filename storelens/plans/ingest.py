@@ -68,7 +68,7 @@ def _upsert(spark: SparkSession, folder: str, table: str, root: str | None) -> D
     store = TableStore(spark, folder, root)
     batch = read_table(spark, folder, rules.pages)
     write_side_output(spark, f"quarantine-{rules.stored}", upsert.quarantine(batch, rules))
-    merged = store.commit(rules.stored, upsert.merge(store.read(rules.stored), batch, rules), rules.columns)
+    merged = store.commit(rules.stored, upsert.merge(store.read(rules.stored), batch, rules), rules.columns, by_range=True)
     store.save()
     return merged
 
