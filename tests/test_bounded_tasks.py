@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storelens import session
+from storelens.model import ShopTables
 from storelens.operators import upsert
 from storelens.operators.sales import known_lines
 
@@ -15,6 +16,30 @@ def twenty_rows_a_task(monkeypatch):
     monkeypatch.setattr(session, "ROWS_AT_ONCE", 20)
 
 
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _lines(spark):
+    # Made up for the test: 1,000 lines in orders of four.
+    return spark.range(1000).select(
+        F.lit(1).cast("long").alias("shop_id"), F.col("id").cast("string").alias("id"), F.expr("id div 4").cast("string").alias("order_id"),
+        F.expr("id % 50").cast("string").alias("customer_id"), F.expr("id % 9").cast("string").alias("product_id"),
+        F.lit(2).cast("long").alias("quantity"), F.lit(1.5).cast("decimal(10,2)").alias("price"),
+        F.lit("2024-05-01").cast("timestamp").alias("purchase_timestamp"))
+
+
+def test_known_lines_are_dealt_by_their_number_and_not_sorted(spark, twenty_rows_a_task):
+    lines = _lines(spark)
+    tables = ShopTables(lines.select("shop_id", F.col("customer_id").alias("id")).distinct(),
+                        lines.select("shop_id", F.col("product_id").alias("id")).distinct(), lines)
+    known = known_lines(lines, tables)
+    plan = _plan(known)
+    assert "SortMergeJoin" not in plan
+    assert "_share" in plan and ", 51), REPARTITION_BY_NUM" in plan
+    assert known.count() == 1000
+
+
 def test_merged_rows_come_in_ranges_of_shops(spark, twenty_rows_a_task):
     # Made up for the test: five shops with 40 products each, and one row without a shop.
     stored = spark.range(200).select(
