@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens import session
 from storelens.model import ShopTables
-from storelens.operators import upsert
+from storelens.operators import baskets, upsert
 from storelens.operators.sales import known_lines
 
 
@@ -40,6 +40,13 @@ def test_known_lines_are_dealt_by_their_number_and_not_sorted(spark, twenty_rows
     assert known.count() == 1000
 
 
+def test_pairs_are_the_same_in_more_tasks(spark):
+    lines = _lines(spark)
+    dealt = baskets.bought_together(lines, tasks=40)
+    assert ", 40), REPARTITION_BY_NUM" in _plan(dealt)
+    assert sorted(dealt.collect()) == sorted(baskets.bought_together(lines).collect())
+
+
 def test_merged_rows_come_in_ranges_of_shops(spark, twenty_rows_a_task):
     # Made up for the test: five shops with 40 products each, and one row without a shop.
     stored = spark.range(200).select(
