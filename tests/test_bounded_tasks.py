@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from storelens import session
-from storelens.model import ShopTables
-from storelens.operators import baskets, upsert
+from storelens.model import Period, ShopTables
+from storelens.operators import baskets, customers, upsert
 from storelens.operators.sales import known_lines
 
 
@@ -59,3 +61,14 @@ def test_merged_rows_come_in_ranges_of_shops(spark, twenty_rows_a_task):
     assert len(rows) == 203 and sum(row["title"] == "new" for row in rows) == 3
     assert len({row["task"] for row in rows}) > 5
     assert len({(row["task"], row["shop_id"]) for row in rows}) <= 11 + 6
+
+
+def test_customers_orders_are_counted_in_as_many_tasks_as_lines_need(spark, twenty_rows_a_task):
+    lines = _lines(spark)
+    tables = ShopTables(lines.select("shop_id", F.col("customer_id").alias("id")).distinct(),
+                        lines.select("shop_id", F.col("product_id").alias("id")).distinct(), lines)
+    measures = customers.customer_measures(tables, Period())
+    plan = _plan(measures)
+    assert "SortMergeJoin" not in plan
+    assert re.search(r"customer_id#\d+, order_id#\d+, 51\), REPARTITION_BY_NUM", plan)
+    assert sorted((r.customer_id, r.orders, r.spend) for r in measures.collect()) == sorted((str(i), 20, 60.0) for i in range(50))
