@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from storelens import session
 from storelens.model import Period, ShopTables
-from storelens.operators import baskets, customers, upsert
-from storelens.operators.sales import known_lines
+from storelens.operators import baskets, customers, monthly, upsert
+from storelens.operators.sales import known_lines, with_line_value
 
 
 @pytest.fixture
@@ -72,3 +72,13 @@ def test_customers_orders_are_counted_in_as_many_tasks_as_lines_need(spark, twen
     assert "SortMergeJoin" not in plan
     assert re.search(r"customer_id#\d+, order_id#\d+, 51\), REPARTITION_BY_NUM", plan)
     assert sorted((r.customer_id, r.orders, r.spend) for r in measures.collect()) == sorted((str(i), 20, 60.0) for i in range(50))
+
+
+def test_customers_months_are_summed_in_as_many_tasks_as_lines_need(spark, twenty_rows_a_task, monkeypatch):
+    lines, plans = _lines(spark), []
+    monkeypatch.setattr(monthly, "materialize", lambda df: plans.append(_plan(df)) or df)
+    found = monthly.cohort_retention(with_line_value(lines), lines, "UTC").collect()
+    assert "SortMergeJoin" not in plans[0]
+    # Once for the lines, once for the customers' first purchases.
+    assert plans[0].count(", 51), REPARTITION_BY_NUM") == 2
+    assert [(r.months_since, r.cohort_customers, r.active_customers, r.revenue) for r in found] == [(0, 50, 50, 3000)]
