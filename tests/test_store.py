@@ -7,7 +7,8 @@ import os
 
 import pytest
 
-from storelens.model import Period, read_table
+from storelens.model import Period, read_shop_tables, read_table
+from storelens.operators import report
 from storelens.operators.kpis import KPI_COLUMNS
 from storelens.plans import analytics, history, ingest
 from storelens.session import fresh_location
@@ -73,3 +74,29 @@ def test_two_jobs_cannot_overwrite_each_other(spark, small_dir):
     with pytest.raises(StoreConflict):
         second.save()
     assert read_table(spark, root, "shop_product").count() == 0
+
+
+def test_a_synced_report_is_stored_in_pieces_and_read_whole(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(report, "ELEMENTS_AT_ONCE", 3)
+    root = fresh_location(spark, "store")
+    found = spark_rows(history.synced_shop_reports(spark, small_dir, id_base=10_000_000, root=root).orderBy("id"))
+    texts = TableStore(spark, small_dir, root).read_rows("report_pieces").select("text").collect()
+    stored = {r.id: r.report for r in read_table(spark, root, "report_history").collect()}
+    shops = read_table(spark, root, "shop_info").select("shop_id")
+    want = {10_000_000 + r.shop_id: r.report for r in history.build_reports(read_shop_tables(spark, root), Period(), shops).collect()}
+    assert {i: stored[i] for i in want} == want
+    assert max(len(r.text) for r in texts) < max(map(len, want.values())) / 3
+    assert list(map(repr, spark_rows(history.report_history_kpis(spark, root).orderBy("id")))) == list(map(repr, found))
+    # A later report takes the place of one in pieces; the others stay.
+    history.shop_report(spark, small_dir, 2, report_id=10_000_001, root=root)
+    later = {r.id: (r.shop_id, r.report) for r in read_table(spark, root, "report_history").collect()}
+    assert later.keys() == stored.keys() and later[10_000_001] == (2, want[10_000_002])
+
+
+def test_a_report_with_a_broken_piece_is_invalid(spark):
+    # Made up for the test: two small reports, the second with a list that was cut off.
+    rows = [(i, 1, None, None, part, 0, text) for i, listed in ((1, '{"id":"a"}'), (2, '{"id":'))
+            for part, text in ((0, '{"customerCount":5,"customersWithStats":['), (1, listed), (2, "]}"))]
+    pieces = spark.createDataFrame(rows, "id long, shop_id long, period_start timestamp, period_end timestamp, part int, chunk long, text string")
+    found = {r.id: (r.valid, r.customer_count) for r in report.decoded_kpis(report.outlines(pieces)).collect()}
+    assert found == {1: (True, 5), 2: (False, None)}
