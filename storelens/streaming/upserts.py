@@ -16,9 +16,9 @@ lost or applied twice; the next batch always starts from the newest
 committed version before it.
 
 The daily revenue of the current lines is maintained the same way, by
-deltas: for each replaced or inserted line, its previous version leaves its
-old day and the new version enters its day, so late lines update exactly the
-days they reach.
+deltas: each delivered line enters its day, and where its key is stored
+already, the older of the two lines leaves its day, so late lines update
+exactly the days they reach.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from storelens.functions.timefns import local_day
 from storelens.operators import upsert
-from storelens.session import fresh_location
+from storelens.session import dealt, fresh_location, tasks_for
 
 VERSION_NAME = re.compile(r"^b(\d{12})-[0-9a-f]{32}$")
 
@@ -101,7 +101,8 @@ def merge_versioned(current: DataFrame, batch: DataFrame, rules: upsert.TableRul
     both = current.select(*rules.columns, "page", "position").unionByName(incoming)
     values = [c for c in rules.columns if c not in upsert.KEY]
     newest = F.max_by(F.struct(*values, "page", "position"), _stamp()).alias("_v")
-    return both.groupBy(*upsert.KEY).agg(newest).select(
+    # Hardly a key comes twice here, so rows are not grouped where they are read: that would sort whole files in memory.
+    return both.repartition(*upsert.KEY).groupBy(*upsert.KEY).agg(newest).select(
         *upsert.KEY, *[F.col(f"_v.{c}").alias(c) for c in values], "_v.page", "_v.position"
     ).select(*rules.columns, "page", "position")
 
@@ -120,6 +121,20 @@ def line_contributions(lines: DataFrame, tz: str, sign: int) -> DataFrame:
     )
 
 
+def daily_delta(current: DataFrame, batch: DataFrame, rules: upsert.TableRules, tz: str) -> DataFrame:
+    """What the lines of ``batch`` add to their days, and what the lines that give way to others take from theirs."""
+    line = F.struct("purchase_timestamp", "price", "quantity")
+    # A line without a shop or a place in the pages changes no day.
+    placed = F.col("shop_id").isNotNull() & F.col("id").isNotNull() & F.col("page").isNotNull() & F.col("position").isNotNull()
+    delivered = upsert.latest_valid(batch, rules).where(placed)
+    # The delivered lines are the hashed side, so that the stored ones need no sorting. Many are dealt to more tasks.
+    hashed = dealt(delivered, tasks_for(batch), *upsert.KEY)
+    pairs = current.select(*upsert.KEY, line.alias("stored"), _stamp().alias("stored_at")).join(
+        hashed.select(*upsert.KEY, line.alias("new"), _stamp().alias("new_at")).hint("shuffle_hash"), upsert.KEY)
+    older = pairs.withColumn("older", F.when(F.col("stored_at") > F.col("new_at"), F.col("new")).otherwise(F.col("stored")))
+    return line_contributions(delivered, tz, 1).unionByName(line_contributions(older.select("shop_id", "older.*"), tz, -1))
+
+
 def apply_daily_delta(daily: DataFrame, delta: DataFrame) -> DataFrame:
     """Add signed contributions to the per-day state; days left without lines disappear."""
     state = daily.select("shop_id", "date", "_sum", "_priced", "_lines")
@@ -179,15 +194,7 @@ class UpsertStream:
         if log.at("lines", batch_id) is None:
             log.write("lines", batch_id, merge_versioned(current, batch, self.rules))
         if self.daily_tz is not None and log.at("daily", batch_id) is None:
-            # The lines this batch actually changed: rows of the new version stamped by this batch.
-            stamps = upsert.latest_valid(batch, self.rules).select(*upsert.KEY, "page", "position")
-            changed = self.spark.read.parquet(log.at("lines", batch_id)).join(
-                stamps, [*upsert.KEY, "page", "position"], "left_semi"
-            )
-            replaced = current.join(changed.select(*upsert.KEY), upsert.KEY, "left_semi")
-            delta = line_contributions(replaced, self.daily_tz, -1).unionByName(
-                line_contributions(changed, self.daily_tz, 1)
-            )
+            delta = daily_delta(current, batch, self.rules, self.daily_tz)
             log.write("daily", batch_id, apply_daily_delta(self._daily(batch_id, current), delta))
 
     def result(self) -> DataFrame:

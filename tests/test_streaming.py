@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -10,7 +11,9 @@ import pyarrow.parquet as pq
 
 from storelens.operators import upsert
 from storelens.plans import streaming
-from storelens.streaming.upserts import UpsertStream, upsert_stream
+from storelens.streaming.upserts import (
+    UpsertStream, apply_daily_delta, daily_delta, line_contributions, merge_versioned, upsert_stream,
+)
 from tests.compare import assert_same
 
 
@@ -119,3 +122,35 @@ def test_batches_out_of_order_give_the_same_table(spark, mid_dir, duck_mid):
     for batch_id, name in enumerate(reversed(files)):
         target.process(spark.read.parquet(os.path.join(pages, name)), batch_id)
     assert_same(target.result(), duck_mid, upsert.UPSERT_CUSTOMERS_SQL, sort_by=["shop_id", "id"])
+
+
+# Made up for the test: stored lines (one of them twice, one without a shop) and a page of deliveries.
+LINE = "id string, shop_id long, order_id string, customer_id string, product_id string, quantity long"
+STORED = [("old", 1, 2, None, None), ("twice", 1, 2, None, None), ("twice", 1, 2, None, None), ("late", 1, 2, 9, 1), ("lost", None, 2, None, None)]
+PAGE = [("old", 1, 3, 5, 1), ("twice", 1, 3, 5, 2), ("late", 1, 3, 5, 3), ("lost", None, 3, 5, 4), ("new", 1, 3, 5, 5), ("new", 1, 4, 6, 1),
+        ("astray", 1, 3, 5, None)]
+
+
+def _versions(spark, rows, price: str):
+    lines = [(key, shop, "o", "c", "p", 1, float(day), dt.datetime(2024, 5, day, 12), page, position) for key, shop, day, page, position in rows]
+    made = spark.createDataFrame(lines, f"{LINE}, price double, purchase_timestamp timestamp, page long, position int")
+    return made.withColumn("price", made.price.cast(price))
+
+
+def test_days_follow_the_newest_lines(spark):
+    stored, page = _versions(spark, STORED, "decimal(10,2)"), _versions(spark, PAGE, "double")
+    delta = daily_delta(stored, page, upsert.PURCHASES, "UTC")
+    days = apply_daily_delta(line_contributions(stored, "UTC", 1), delta).collect()
+    # The late delivery changes nothing, and neither do lines without a shop or a position.
+    assert sorted((r.shop_id or 0, r.date.day, int(r._sum), r._lines) for r in days) == [(0, 2, 2, 1), (1, 2, 2, 1), (1, 3, 6, 2), (1, 4, 4, 1)]
+
+
+def test_stored_lines_are_moved_before_they_are_sorted(spark):
+    stored, page = _versions(spark, STORED, "decimal(10,2)"), _versions(spark, PAGE, "double")
+    merged = merge_versioned(stored, page, upsert.PURCHASES)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("partial_max_by") < plan.index("REPARTITION_BY_COL")
+    assert sorted((r.id, r.purchase_timestamp.day) for r in merged.collect()) == [
+        ("astray", 3), ("late", 2), ("lost", 3), ("new", 4), ("old", 3), ("twice", 3)]
+    delta = daily_delta(stored, page, upsert.PURCHASES, "UTC")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in delta
