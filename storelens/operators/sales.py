kpis_by_month: let sales lines meet their customers last, and carry months instead of times

Symptom: Monthly KPIs shuffled over six times as much as they read.
Evidence: Over 6 million lines (0.09 GB), 611 MB were shuffled, 164 MB of them to count customers and orders, whose lines lay scattered by product.
Fix: Lines are matched with products first and customers last, so an order's lines are together when counted. Months are worked out before lines move, so times and products are dropped on the way.
Effect: at 1 GB of input CPU 955 -> 838 s, shuffle 7.06 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 503 -> 537 MB; at 6 GB of input CPU 5582 -> 4434 s, shuffle 45.87 -> 33.85 GB, spill 0.10 -> 0.00 GB, read 5.32 -> 5.32 GB, longest task 73 -> 67 s, peak JVM execution memory of a task 1275 -> 839 MB; with hot keys, at 1 GB of input CPU 928 -> 855 s, shuffle 6.75 -> 5.24 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 28 -> 37 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -10,7 +10,9 @@ order to several tasks before they are matched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.model import PURCHASE_COLUMNS, Period, ShopTables
@@ -42,17 +44,22 @@ def with_line_value(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_value", F.col("price") * F.col("quantity"))
 
 
-def sales_lines(tables: ShopTables, period: Period) -> DataFrame:
+def sales_lines(tables: ShopTables, period: Period, by_customer: bool = False, **added: Column) -> DataFrame:
     """Period lines with a stored customer and product, plus ``line_value``.
 
     Columns: shop_id, id, order_id, customer_id, product_id, quantity, price,
     purchase_timestamp, line_value. Zero and negative quantities stay.
+    ``added`` columns follow them. They are worked out before the lines are
+    moved, so that columns which only they need stay behind.
     """
-    return known_lines(in_period(tables.items, period), tables)
+    return known_lines(in_period(tables.items, period).withColumns(added), tables, by_customer, [*added])
+
 
+def known_lines(lines: DataFrame, tables: ShopTables, by_customer: bool = False, others: Sequence[str] = ()) -> DataFrame:
+    """The lines with a stored customer and product, plus ``line_value`` and the ``others`` of their columns.
 
-def known_lines(lines: DataFrame, tables: ShopTables) -> DataFrame:
-    """The lines with a stored customer and product, plus ``line_value``.
+    They come grouped by product or, with ``by_customer``, by customer and
+    order, so that counting those moves fewer rows.
 
     Customers and products are the hashed sides, so that no task has to sort
     its lines. What a task holds of the customers is bounded by dealing many
@@ -63,9 +70,15 @@ def known_lines(lines: DataFrame, tables: ShopTables) -> DataFrame:
     share = F.pmod(F.hash("order_id"), F.lit(SPREAD))
     # The lines follow the customers to as many tasks.
     customers = dealt(customers, tasks_for(tables.items), *key)
-    lines = lines.withColumn("_share", share).join(customers.hint("shuffle_hash"), key, "left_semi")
-    lines = lines.join(product_keys(tables.products).hint("shuffle_hash"), ["shop_id", "product_id"], "left_semi")
-    return with_line_value(lines).select(*SALES_COLUMNS)
+
+    def of_customers(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_share", share).join(customers.hint("shuffle_hash"), key, "left_semi")
+
+    def of_products(rows: DataFrame) -> DataFrame:
+        return rows.join(product_keys(tables.products).hint("shuffle_hash"), ["shop_id", "product_id"], "left_semi")
+
+    lines = of_customers(of_products(lines)) if by_customer else of_products(of_customers(lines))
+    return with_line_value(lines).select(*SALES_COLUMNS, *others)
 
 
 def dated_sales(tables: ShopTables) -> DataFrame:

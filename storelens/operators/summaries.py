@@ -114,13 +114,13 @@ def monthly_kpis(tables: ShopTables, shops: DataFrame, first_month: dt.date, las
         (_month_after(last_month) - dt.timedelta(days=1)).strftime("%Y-%m-%d 23:59:59"),
         tz,
     )
-    lines = sales_lines(tables, whole)
     wall = local_wall_time("purchase_timestamp", tz)
     month = F.trunc(F.to_date(wall), "MONTH")
+    # Customers and orders are counted, so their lines come together. Lines take their month along, not their time.
+    lines = sales_lines(tables, whole, by_customer=True, month=month)
     month_end = F.add_months(month, 1).cast("timestamp_ntz") - F.expr("INTERVAL 1 SECOND")
     monthly = (
-        lines.withColumn("month", month)
-        .where(wall <= month_end)
+        lines.where(wall <= month_end)
         .groupBy("shop_id", "month")
         .agg(
             F.countDistinct("customer_id").alias("active_customer_count"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from storelens import session
 from storelens.model import Period, ShopTables
-from storelens.operators import baskets, customers, monthly, upsert
+from storelens.operators import baskets, customers, monthly, summaries, upsert
 from storelens.operators.sales import known_lines, with_line_value
 
 
@@ -82,3 +83,20 @@ def test_customers_months_are_summed_in_as_many_tasks_as_lines_need(spark, twent
     # Once for the lines, once for the customers' first purchases.
     assert plans[0].count(", 51), REPARTITION_BY_NUM") == 2
     assert [(r.months_since, r.cohort_customers, r.active_customers, r.revenue) for r in found] == [(0, 50, 50, 3000)]
+
+
+def test_monthly_kpis_move_few_columns_and_count_orders_where_they_meet(spark):
+    # Made up for the test: an order of two customers, a line between two months, and lines without a customer, order or known product.
+    rows = [("o1", "c1", "p1", 2, 5, "2024-01-10 00:00:00"), ("o1", "c2", "p1", 1, None, "2024-01-31 23:59:59"), ("o2", "c1", "p1", 1, 5, "2024-01-31 23:59:59.5"),
+            ("o3", None, "p1", 1, 5, "2024-01-11 00:00:00"), ("o4", "c1", "p9", 1, 5, "2024-01-11 00:00:00"), (None, "c1", "p1", 3, 1, "2024-02-01 00:00:00")]
+    lines = spark.createDataFrame(
+        [(str(i), 1, order, customer, product, quantity, price, time) for i, (order, customer, product, quantity, price, time) in enumerate(rows)],
+        "id string, shop_id long, order_id string, customer_id string, product_id string, quantity long, price int, purchase_timestamp string")
+    lines = lines.withColumn("price", F.col("price").cast("decimal(10,2)")).withColumn("purchase_timestamp", F.to_timestamp("purchase_timestamp"))
+    keys = "id string, shop_id long"
+    tables = ShopTables(spark.createDataFrame([("c1", 1), ("c1", 1), ("c2", 1), (None, 1)], keys), spark.createDataFrame([("p1", 1), ("p1", 1)], keys), lines)
+    found = summaries.monthly_kpis(tables, spark.createDataFrame([(1,)], "shop_id long"), dt.date(2024, 1, 1), dt.date(2024, 2, 1), "UTC")
+    plan = _plan(found)
+    moved = re.search(r"Exchange hashpartitioning\(shop_id#\d+L, customer_id.*?Exchange hashpartitioning\(shop_id#\d+L, product_id", plan, re.DOTALL)
+    assert moved and "purchase_timestamp" not in plan[:moved.end()]
+    assert sorted(tuple(row)[1:] for row in found.collect()) == [(dt.date(2024, 1, 1), 2, 1, 3, 10.0, 10.0), (dt.date(2024, 2, 1), 1, 0, 3, 3.0, 3.0)]
